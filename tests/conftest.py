@@ -1,98 +1,3 @@
-"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB connection."""
+from fixtures import data_dir, odd_dir, small_dir, spark
 
-from __future__ import annotations
-
-import math
-import os
-import tempfile
-
-import duckdb
-import pytest
-
-from cadenza.session import build_session
-
-TABLES = [
-    "music", "ratings", "rating_log", "consumer", "song", "song_list", "list_song", "rank_list",
-    "pieces", "notes", "piece_labels", "predictions",
-]
-
-
-def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="cadenza-test-")
-    session = build_session(
-        "local[4]",
-        "cadenza-tests",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "4",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.driver.memory": "4g",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(_data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(_data_root(), "odd")
-
-
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def data_dir(request) -> str:
-    return os.path.join(_data_root(), request.param)
-
-
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None) if v.utcoffset() is not None and v.utcoffset().total_seconds() == 0 else v
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(base_dir: str, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in duck(base_dir).execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, base_dir: str, sql: str) -> None:
-    got, want = rows_of_spark(df), rows_of_sql(base_dir, sql)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    for g, w in zip(got, want):
-        assert g == w, f"Spark {g} != SQL {w}"
+__all__ = ["data_dir", "odd_dir", "small_dir", "spark"]

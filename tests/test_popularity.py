@@ -9,7 +9,7 @@ from cadenza.functions.columns import month_key
 from cadenza.functions.ordering import with_global_position
 from cadenza.operators import charts
 from cadenza.plans import popularity as P
-from conftest import assert_same
+from harness import assert_same
 
 CASES = [
     (P.rating_counts, P.RATING_COUNTS_SQL),
