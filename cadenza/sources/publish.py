@@ -24,19 +24,23 @@ def _local(path: str) -> str | None:
     return path
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+def snapshot_ids(spark: SparkSession, table_dir: str, committed_only: bool = True) -> list[int]:
+    """Ids of the snapshots under ``table_dir``, ascending; with ``committed_only`` only those
+    whose write finished (a ``_SUCCESS`` marker exists)."""
     local = _local(table_dir)
     if local is not None:
         if not os.path.isdir(local):
             return []
-        names = os.listdir(local)
+        names = [n for n in os.listdir(local)
+                 if not committed_only or os.path.exists(os.path.join(local, n, "_SUCCESS"))]
     else:
         jvm = spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(table_dir)
         fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(jpath):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(jpath)]
+        names = [st.getPath().getName() for st in fs.listStatus(jpath)
+                 if not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     return sorted(int(m.group(1)) for m in map(_SNAP.match, names) if m)
 
 
@@ -45,7 +49,7 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition
     """Replace table ``name`` whole by writing a new snapshot; returns the snapshot path."""
     spark = df.sparkSession
     table_dir = f"{root.rstrip('/')}/{name}"
-    existing = _snapshots(spark, table_dir)
+    existing = snapshot_ids(spark, table_dir, committed_only=False)
     version = max(existing[-1] + 1 if existing else 0, int(time.time() * 1000))
     path = f"{table_dir}/snapshot={version}"
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
@@ -58,7 +62,7 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The newest snapshot of a published table."""
     table_dir = f"{root.rstrip('/')}/{name}"
-    versions = _snapshots(spark, table_dir)
+    versions = snapshot_ids(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no snapshot of {name} under {root}")
     return spark.read.format(fmt).load(f"{table_dir}/snapshot={versions[-1]}")
