@@ -9,6 +9,7 @@ inside a piece uses a distributed rank, so one very large piece is still spread
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -259,13 +260,14 @@ def encode_corpus(pieces: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataF
     eight fields. A piece whose notes fall under an unsupported meter fails with
     ``unsupported_meter``; identical notes stay.
     """
-    status = validate_pieces(pieces, notes)
+    # Both frames feed several consumers; persisting them keeps the notes to two scans.
+    status = validate_pieces(pieces, notes).persist(StorageLevel.MEMORY_AND_DISK)
     ok_ids = status.filter(F.col("status") == "ok").select("piece_id")
     ok = pieces.join(ok_ids, "piece_id", "left_semi")
     q = quantise_notes(notes.join(ok_ids, "piece_id", "left_semi"), ok)
     q = locate_bars(q, bar_segments(ok))
     q = meter_at_onsets(q, ok)
-    q = tempo_at_onsets(q, ok)
+    q = tempo_at_onsets(q, ok).persist(StorageLevel.MEMORY_AND_DISK)
     bad_meter = q.filter(F.col("meter").isNull()).select("piece_id").distinct()
     enc_rows = q.join(bad_meter, "piece_id", "left_anti").select("piece_id", *enc.FIELDS)
     encoded = rank_within(enc_rows, "piece_id", [F.asc(f) for f in enc.FIELDS])

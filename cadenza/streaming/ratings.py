@@ -186,7 +186,7 @@ def run_to_end(query_builder, checkpoint: str):
 def candidates(events: DataFrame, neighbours: DataFrame, n: int = CANDIDATES) -> DataFrame:
     """The ``n`` nearest neighbours of each event's song: ``(uid, mid, ts, candidate, sim)``."""
     top = neighbours.filter(F.col("rank") <= n).select("mid", F.col("other_mid").alias("candidate"), "sim", "rank")
-    return events.join(top, "mid").select("uid", "mid", "ts", "candidate", "sim", "rank")
+    return events.select("uid", "mid", "ts").join(top, "mid").select("uid", "mid", "ts", "candidate", "sim", "rank")
 
 
 def rescore(cands: DataFrame, recent: DataFrame, neighbours: DataFrame, min_sim: float = MIN_SIM,
