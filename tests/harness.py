@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the Parquet tables and compare rows."""
+"""Comparison helpers: run SQL statements of the expected results in DuckDB over the Parquet tables and compare rows."""
 
 from __future__ import annotations
 
