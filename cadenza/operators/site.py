@@ -247,3 +247,33 @@ def clean_profiles(consumer: DataFrame) -> DataFrame:
         "id", username.alias("username"), phone.alias("phone_num"), email.alias("email"),
         F.array_compact(checks).alias("errors"),
     )
+
+
+def route_targets(events: DataFrame, type_col: str = "type") -> DataFrame:
+    """Favourites and comments point at a song (type 0) or a playlist (type 1): keep the id of
+    the target kind and null the other one."""
+    song = F.when(F.col(type_col) == 0, F.col("song_id"))
+    playlist = F.when(F.col(type_col) == 1, F.col("song_list_id"))
+    return events.withColumn("song_id", song).withColumn("song_list_id", playlist)
+
+
+def song_rating_lookup(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For ``(uid, mid)`` pairs: the song's mean score (0 when unrated) and the user's own score,
+    the earliest of repeated ratings, null when the user never rated the song."""
+    avgs = ratings.groupBy("mid").agg(F.avg("score").alias("avg"))
+    own = ratings.groupBy("uid", "mid").agg(F.min_by("score", F.struct("ts", "score")).alias("own"))
+    return (pairs.select("uid", "mid").join(avgs, "mid", "left").join(own, ["uid", "mid"], "left")
+            .select("uid", "mid", F.coalesce("avg", F.lit(0.0)).alias("avg"), "own"))
+
+
+def apply_likes(comment: DataFrame, likes: DataFrame) -> DataFrame:
+    """Add one to a comment's ``up`` count per like; comments without likes are unchanged."""
+    counts = likes.groupBy(F.col("comment_id").alias("id")).agg(F.count(F.lit(1)).alias("_likes"))
+    return comment.join(counts, "id", "left").withColumn(
+        "up", F.coalesce("up", F.lit(0)) + F.coalesce("_likes", F.lit(0))).select(*comment.columns)
+
+
+def catalog_with_user_tags(music: DataFrame, tags: DataFrame) -> DataFrame:
+    """Catalog rows with the distinct user tags of each song, sorted and pipe-joined (null if none)."""
+    per_song = tags.groupBy("mid").agg(F.array_join(F.array_sort(F.collect_set("tag")), "|").alias("user_tags"))
+    return music.join(per_song, "mid", "left")

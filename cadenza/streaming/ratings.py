@@ -53,6 +53,25 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def read_stream(spark: SparkSession, fmt: str, options: dict | None = None, path: str | None = None,
+                schema=RATING_LOG) -> DataFrame:
+    """Subscribe to a stream of text lines as ``value``: files, a socket-less test source, or a
+    broker topic (``fmt='kafka'`` with ``subscribe`` and servers in ``options``)."""
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        df = reader.load()
+        return df.select(F.col("value").cast("string").alias("value"),
+                         fill_record_time(F.col("timestamp").cast("long") * 1000).alias("record_time"))
+    if fmt in ("parquet", "json", "orc", "csv", "text"):
+        reader = reader.schema(schema) if fmt != "text" else reader
+    return reader.load(path) if path else reader.load()
+
+
+def fill_record_time(millis: Column) -> Column:
+    """A record's time from epoch milliseconds, or the current time when it is negative."""
+    return F.when(millis < 0, F.current_timestamp()).otherwise(F.timestamp_millis(millis))
+
+
 def extract_payloads(lines: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
     """Lines holding the marker → ``payload``: text after the first marker, before any second, trimmed."""
     after = F.split_part(F.col("value"), F.lit(marker), F.lit(2))

@@ -59,3 +59,21 @@ def test_resolve_short_and_missing_requests(spark):
     req = spark.createDataFrame([("AB",), ("b-c",), ("nothing",), ("z",)], "request string")
     got = dict((r.request, r.song_id) for r in site.resolve_songs(req, song).collect())
     assert got == {"AB": 3, "b-c": 5, "nothing": None, "z": 9}
+
+
+def test_routes_ratings_likes_and_user_tags(spark):
+    ev = spark.createDataFrame([(1, 0, 10, 20), (2, 1, 11, 21)], "id long, type int, song_id long, song_list_id long")
+    got = sorted(tuple(r) for r in site.route_targets(ev).collect())
+    assert got == [(1, 0, 10, None), (2, 1, None, 21)]
+    import datetime as dt
+    ratings = spark.createDataFrame([(1, 5, 8.0, dt.datetime(2024, 1, 2)), (1, 5, 4.0, dt.datetime(2024, 1, 1)),
+                                     (2, 5, 6.0, dt.datetime(2024, 1, 3))], "uid long, mid long, score double, ts timestamp")
+    pairs = spark.createDataFrame([(1, 5), (3, 5), (1, 9)], "uid long, mid long")
+    got = sorted(tuple(r) for r in site.song_rating_lookup(pairs, ratings).collect())
+    assert got == [(1, 5, 6.0, 4.0), (1, 9, 0.0, None), (3, 5, 6.0, None)]
+    comment = spark.createDataFrame([(1, 2), (2, None)], "id long, up long")
+    likes = spark.createDataFrame([(1,), (1,), (3,)], "comment_id long")
+    assert sorted(tuple(r) for r in site.apply_likes(comment, likes).collect()) == [(1, 4), (2, 0)]
+    music = spark.createDataFrame([(5, "a"), (6, "b")], "mid long, name string")
+    tags = spark.createDataFrame([(5, "rock"), (5, "pop"), (5, "rock")], "mid long, tag string")
+    assert sorted(tuple(r) for r in site.catalog_with_user_tags(music, tags).collect()) == [(5, "a", "pop|rock"), (6, "b", None)]
