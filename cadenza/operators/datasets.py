@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import encoding as enc
 from cadenza.functions.columns import unit_hash
-from cadenza.operators.corpus import EOS, FILLER, PAD, SPECIALS, BOS, field_offsets, rank_within
+from cadenza.functions.ordering import with_global_position
+from cadenza.operators.corpus import BOS, EOS, FILLER, PAD, SPECIALS, field_offsets, rank_within
 
 # Folds of the genre task and draws per piece.
 FOLDS = 5
@@ -186,3 +187,80 @@ def fit_length(ids: Column | str, length: int = SEQ_LEN, pad: int = PAD) -> Colu
     """Truncate an id array to ``length`` or pad it on the right."""
     c = F.col(ids) if isinstance(ids, str) else ids
     return F.slice(F.concat(c, F.array_repeat(F.lit(pad), length)), 1, length)
+
+
+# Steps per phrase, grid positions per step, and features per step (chord, octave, velocity, state).
+PHRASE_STEPS, STEP_GRID, FEATURES = 128, 2, 4
+# Note velocities of the velocity levels 0-10; level 0 is the loudest.
+VELOCITY_OF_LEVEL = [127, 8, 20, 31, 42, 53, 64, 80, 96, 112, 127]
+# Program of the phrases, and of the accompaniment phrase.
+LEAD_PROGRAM, ACC_PROGRAM = 80, 0
+# State codes of a step.
+REST, OFF, HOLD, ON = 0, 1, 2, 3
+
+
+def phrase_pair_notes(rows: DataFrame, chords: DataFrame, task: str = "next") -> DataFrame:
+    """Expand step-grid phrase pairs into labelled eight-field notes.
+
+    ``rows(line_no, cells, label)`` hold 2 phrases x 4 features x 128 steps at index
+    ``(4 * phrase + feature) * 128 + step``; ``chords(chord_id, classes)`` maps a chord to pitch
+    classes, all twelve when ``classes`` is null. A note starts on state 3 (or state 2 on step 0)
+    when its chord is known and lasts through the following steps in state 1 or 2. A step is two
+    grid positions; meter 4/4 and 120 BPM. For ``next`` the second phrase is shifted by the number
+    of steps with a positive chord in the first; for ``acc`` both overlap and the second phrase
+    plays program 0. Output ``(line_no, label, idx, bar, pos, program, pitch, duration, velocity,
+    meter, tempo)``; a line's notes are bounded by its 256 steps.
+    """
+    k = F.col("k")
+    phrase = F.floor(k / PHRASE_STEPS).cast("int")
+    step = F.pmod(k, F.lit(PHRASE_STEPS)).cast("int")
+
+    def cell(f: int) -> Column:
+        return F.get("cells", ((phrase * FEATURES + f) * PHRASE_STEPS + step).cast("int"))
+
+    steps = rows.select("line_no", "label", "cells", F.explode(F.sequence(F.lit(0), F.lit(2 * PHRASE_STEPS - 1))).alias("k")) \
+        .select("line_no", "label", phrase.alias("phrase"), step.alias("step"), cell(0).alias("chord"),
+                cell(1).alias("octave"), cell(2).alias("level"), cell(3).alias("state"))
+    shift = rows.select("line_no", F.size(F.filter(F.slice("cells", 1, PHRASE_STEPS), lambda c: c > 0)).alias("shift"))
+    w = Window.partitionBy("line_no", "phrase").orderBy("step")
+    ends = steps.withColumn("end", F.coalesce(
+        F.min(F.when(~F.col("state").isin(OFF, HOLD), F.col("step"))).over(w.rowsBetween(1, Window.unboundedFollowing)),
+        F.lit(PHRASE_STEPS)))
+    starts = ends.filter((F.col("state") == ON) | ((F.col("state") == HOLD) & (F.col("step") == 0)))
+    known = starts.join(chords, starts["chord"] == chords["chord_id"])
+    classes = F.coalesce("classes", F.sequence(F.lit(0), F.lit(11)))
+    offset = F.when(F.col("phrase") == 1, F.col("shift") if task == "next" else F.lit(0)).otherwise(F.lit(0))
+    program = F.when((F.col("phrase") == 1) & F.lit(task == "acc"), F.lit(ACC_PROGRAM)).otherwise(F.lit(LEAD_PROGRAM))
+    levels = F.array(*[F.lit(v) for v in VELOCITY_OF_LEVEL])
+    notes = (
+        known.join(shift, "line_no")
+        .select("line_no", "label", "phrase", "step", "end", "octave", "level", offset.alias("offset"),
+                program.alias("program"), F.explode(classes).alias("pc"))
+        .select(
+            "line_no", "label",
+            (F.floor((F.col("offset") + F.col("step")) * STEP_GRID / 64)).cast("int").alias("bar"),
+            F.pmod((F.col("offset") + F.col("step")) * STEP_GRID, F.lit(64)).cast("int").alias("pos"),
+            F.col("program").cast("int").alias("program"),
+            (F.col("pc") + 12 * (F.col("octave") - 1)).cast("int").alias("pitch"),
+            enc.duration_code((F.col("end") - F.col("step")) * STEP_GRID).alias("duration"),
+            enc.velocity_code(F.coalesce(F.get(levels, F.col("level")), F.lit(127))).alias("velocity"),
+            F.lit(9).alias("meter"), F.lit(35).alias("tempo"))
+    )
+    wn = Window.partitionBy("line_no").orderBy(*[F.asc(f) for f in enc.FIELDS])
+    return notes.withColumn("idx", (F.row_number().over(wn) - 1).cast("int")).select(
+        "line_no", "label", "idx", *enc.FIELDS)
+
+
+def sample_line_pairs(rows: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """Disjoint train and test sets of ``n`` adjacent line pairs each (lines ``2j`` and ``2j + 1``).
+
+    Pairs are ordered by a seeded hash of ``line_no div 2`` with a distributed rank; the first
+    ``n`` go to train and the next ``n`` to test. With ``n = 0`` the rows keep their own split.
+    """
+    if n == 0:
+        return rows
+    pairs = rows.select(F.expr("line_no div 2").alias("pair")).distinct()
+    ranked = with_global_position(pairs.withColumn("_h", unit_hash(seed, "pair")), [F.asc("_h"), F.asc("pair")], "_r")
+    chosen = ranked.filter(F.col("_r") <= 2 * n).select(
+        "pair", F.when(F.col("_r") <= n, "train").otherwise("test").alias("split"))
+    return rows.withColumn("pair", F.expr("line_no div 2")).join(chosen, "pair").drop("pair")

@@ -43,3 +43,35 @@ def test_fit_length_and_masking(spark):
     assert out.source == [D.MASK_ID] * 24 and out.target == df.first().ids
     kept = D.mask_tokens(df, strategies=("compound",), p=0.0).first()
     assert kept.source == df.first().ids and kept.target == [1] * 24
+
+
+def test_phrase_pair_expansion(spark):
+    steps = 128
+    cells = [0] * 1024
+
+    def put(phrase, feature, step, value):
+        cells[(4 * phrase + feature) * steps + step] = value
+
+    # Phrase 0: a C (chord 1) in octave 5 at level 5, on at step 0 and held through step 2.
+    for s, state in ((0, 3), (1, 2), (2, 2)):
+        put(0, 0, s, 1), put(0, 1, s, 5), put(0, 2, s, 5), put(0, 3, s, state)
+    # Phrase 1: chord 13 (every pitch class) on at step 4 for one step, level 0 (loudest).
+    put(1, 0, 4, 13), put(1, 1, 4, 2), put(1, 2, 4, 0), put(1, 3, 4, 3)
+    rows = spark.createDataFrame([(7, cells, 1)], "line_no long, cells array<int>, label int")
+    chords = spark.createDataFrame([(1, [0]), (13, None)], "chord_id int, classes array<int>")
+    nxt = D.phrase_pair_notes(rows, chords, "next").collect()
+    lead = [r for r in nxt if r.pitch == 48]
+    assert len(lead) == 1 and (lead[0].bar, lead[0].pos, lead[0].duration, lead[0].velocity) == (0, 0, 6, 53 // 4)
+    second = sorted(r.pitch for r in nxt if r.pitch != 48)
+    assert second == list(range(12, 24))
+    assert {(r.pos, r.program, r.velocity) for r in nxt if r.pitch != 48} == {((3 + 4) * 2, 80, 127 // 4)}
+    acc = D.phrase_pair_notes(rows, chords, "acc").collect()
+    assert {(r.pos, r.program) for r in acc if r.pitch != 48} == {(8, 0)}
+
+
+def test_line_pairs_are_disjoint(spark):
+    rows = spark.createDataFrame([(i, [0], i % 2) for i in range(40)], "line_no long, cells array<int>, label int")
+    out = D.sample_line_pairs(rows, 5).collect()
+    train = {r.line_no // 2 for r in out if r.split == "train"}
+    test = {r.line_no // 2 for r in out if r.split == "test"}
+    assert len(train) == 5 and len(test) == 5 and not train & test and len(out) == 20
