@@ -45,7 +45,7 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     reader = spark.readStream.schema(RATING_LOG)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if os.path.isfile(path):
         # A single file is given as a one-file glob so the source lists it like a folder.
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)

@@ -80,3 +80,12 @@ def test_realtime_lists_are_ranked(spark, small_dir):
     for items in by_user.values():
         scores = [s for _, s in sorted(items)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_realtime_lists_do_not_depend_on_batches(spark, small_dir):
+    folder, first, second = _split_log(spark, small_dir)
+    first.coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    second.coalesce(1).write.parquet(os.path.join(folder, "part2"))
+    two_batches = R.user_list_upsert(spark, small_dir, log_path=folder + "/*/*.parquet", files_per_trigger=1)
+    one_batch = R.user_list_upsert(spark, small_dir)
+    assert rows_of_spark(two_batches) == rows_of_spark(one_batch)
