@@ -355,18 +355,22 @@ def field_offsets() -> list[int]:
     return out
 
 
-def token_ids(seqs: DataFrame) -> DataFrame:
-    """``(piece_id, window, ids)``: 8 start ids, one id per note word, 8 end ids.
+def token_id_array(text: Column | str = "text") -> Column:
+    """Id array of a token line: 8 start ids, one id per note word, 8 end ids.
 
     Word ``<f-v>`` has id ``offset[f] + v`` over the fixed 1,232-word vocabulary; the eighth
     end id is appended here, so one note gives 24 ids.
     """
     offs = F.array(*[F.lit(o) for o in field_offsets()])
-    words = F.filter(F.split("text", " "), lambda w: ~w.contains("s") & (w != ""))
+    words = F.filter(F.split(text, " "), lambda w: ~w.contains("s") & (w != ""))
     ids = F.transform(words, lambda w: F.element_at(offs, F.regexp_extract(w, r"^<(\d+)-", 1).cast("int") + 1)
                       + F.regexp_extract(w, r"-(-?\d+)>$", 1).cast("int"))
-    full = F.concat(F.array_repeat(F.lit(BOS), 8), ids, F.array_repeat(F.lit(EOS), 8))
-    return seqs.select("piece_id", "window", full.alias("ids"))
+    return F.concat(F.array_repeat(F.lit(BOS), 8), ids, F.array_repeat(F.lit(EOS), 8))
+
+
+def token_ids(seqs: DataFrame) -> DataFrame:
+    """``(piece_id, window, ids)`` for token lines; see :func:`token_id_array`."""
+    return seqs.select("piece_id", "window", token_id_array("text").alias("ids"))
 
 
 def vocabulary(spark) -> DataFrame:

@@ -259,8 +259,8 @@ def training_sequences(spark: SparkSession, base_dir: str, out_dir: str | None =
     keep = C.dedup_pieces(pieces, notes).filter(~F.col("duplicate")).select("piece_id")
     split = C.split_corpus(pieces, seed)
     windows = C.shift_bars(C.note_windows(encoded.join(keep, "piece_id", "left_semi"), seed=seed), seed=seed)
-    seqs = C.token_sequences(windows)
-    rows = seqs.join(C.token_ids(seqs), ["piece_id", "window"]).join(split, "piece_id")
+    seqs = C.token_sequences(windows).withColumn("ids", C.token_id_array("text"))
+    rows = seqs.join(split, "piece_id")
     publish(rows.select("split", "piece_id", "window", "n_notes", "text", "ids"), out, "training_sequences",
             partition_by=["split"])
     return read_published(spark, out, "training_sequences")

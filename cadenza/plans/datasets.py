@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,10 @@ FROM a, dl
 
 
 def _sequences(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Token windows of the encoded corpus, persisted because the draws and their texts both read them."""
     encoded, _ = C.encode_corpus(read_table(spark, base_dir, "pieces"), read_table(spark, base_dir, "notes"))
-    return C.token_sequences(C.shift_bars(C.note_windows(encoded, seed=seed), seed=seed))
+    return C.token_sequences(C.shift_bars(C.note_windows(encoded, seed=seed), seed=seed)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def sample_longest_windows(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
