@@ -51,6 +51,11 @@ def catalog_names(song: DataFrame) -> DataFrame:
     return song.select("id", F.get(parts, 0).alias("artist"), F.get(parts, 1).alias("title"))
 
 
+def _utc(ts: str) -> Column:
+    """Wall-clock time in UTC whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts))
+
+
 def report_columns(consumer: DataFrame) -> DataFrame:
     """User rows rendered for reports: sex as a word, birth and creation time as text (UTC)."""
     label = F.lit(None).cast("string")
@@ -59,8 +64,8 @@ def report_columns(consumer: DataFrame) -> DataFrame:
     return consumer.select(
         "id",
         label.alias("sex_label"),
-        F.coalesce(F.date_format("birth", "yyyy-MM-dd"), F.lit("")).alias("birth_text"),
-        F.date_format("create_time", "yyyy-MM-dd HH:mm:ss").alias("created_text"),
+        F.coalesce(F.date_format(_utc("birth"), "yyyy-MM-dd"), F.lit("")).alias("birth_text"),
+        F.date_format(_utc("create_time"), "yyyy-MM-dd HH:mm:ss").alias("created_text"),
     )
 
 
