@@ -78,13 +78,18 @@ def normalised_meter(num: Column | str, den: Column | str) -> Column:
         .otherwise(acc))
 
 
-def meter_code(num: Column | str, den: Column | str) -> Column:
-    """Meter code ``2 * (den - 1) + num - 1`` of the normalised signature; null if unsupported."""
-    m = normalised_meter(num, den)
+def meter_code_of(norm: Column | str, num: Column | str, den: Column | str) -> Column:
+    """Meter code ``2 * (den - 1) + num - 1`` from an already normalised signature ``norm``."""
+    m = col_(norm)
     ok = m["den"].isin(1, 2, 4, 8, 16, 32, 64) & (m["num"] > 0) & (col_(num) > 0) & (col_(den) > 0)
     return F.when(ok, 2 * (m["den"] - 1) + m["num"] - 1).cast("int")
 
 
+def meter_code(num: Column | str, den: Column | str) -> Column:
+    """Meter code ``2 * (den - 1) + num - 1`` of the normalised signature; null if unsupported."""
+    return meter_code_of(normalised_meter(num, den), num, den)
+
+
 def bar_length(num: Column | str, den: Column | str) -> Column:
     """Bar length in grid steps: ``64 * num div den``."""
     return F.floor(F.try_divide(col_(num).cast("long") * 64, col_(den).cast("long"))).cast("long")

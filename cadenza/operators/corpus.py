@@ -92,10 +92,16 @@ def tempo_codes(pieces: DataFrame) -> DataFrame:
 
 
 def meter_codes(pieces: DataFrame) -> DataFrame:
-    """``(piece_id, seq, pos, code)`` for every time-signature change; code null if unsupported."""
-    return usable_pieces(pieces).select("piece_id", "ticks_per_beat", F.posexplode("meters").alias("seq", "m")).select(
+    """``(piece_id, seq, pos, code)`` for every time-signature change; code null if unsupported.
+
+    The normalised signature is computed once per change as its own column, so later
+    expressions refer to it instead of repeating the normalisation.
+    """
+    changes = usable_pieces(pieces).select("piece_id", "ticks_per_beat", F.posexplode("meters").alias("seq", "m")).select(
         "piece_id", F.col("seq").cast("int").alias("seq"), enc.grid("m.tick", "ticks_per_beat").alias("pos"),
-        enc.meter_code("m.num", "m.den").alias("code"), F.col("m.num").alias("num"), F.col("m.den").alias("den"))
+        F.col("m.num").alias("num"), F.col("m.den").alias("den"),
+        enc.normalised_meter("m.num", "m.den").alias("_norm"))
+    return changes.select("piece_id", "seq", "pos", enc.meter_code_of("_norm", "num", "den").alias("code"), "num", "den")
 
 
 def _changes(pieces: DataFrame, kind: str) -> DataFrame:

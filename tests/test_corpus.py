@@ -86,3 +86,4 @@ def test_split_counts_are_exact(spark, small_dir):
     got = {r.split: r["count"] for r in C.split_corpus(pieces).groupBy("split").count().collect()}
     assert got.get("train", 0) == 98 * n // 100
     assert got.get("train", 0) + got.get("valid", 0) == 99 * n // 100
+
