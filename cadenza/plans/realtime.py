@@ -102,7 +102,7 @@ def rating_log_forwarding(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Forward rating payloads from the log stream to the rating feed, exactly once."""
     out, ckpt = _stream_dirs(spark, "forward", out_dir)
     payloads = rs.extract_payloads(rs.read_log_stream(spark, log_path or table_path(base_dir, "rating_log")))
-    rs.run_to_end(payloads.select("payload").writeStream.format("parquet").option("path", f"{out}/feed"), ckpt)
+    rs.run_to_end(rs.forward_payloads(payloads, "parquet", {"path": f"{out}/feed"}), ckpt)
     return spark.read.parquet(f"{out}/feed")
 
 

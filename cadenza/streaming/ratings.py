@@ -202,6 +202,26 @@ def run_to_end(query_builder, checkpoint: str):
     return q
 
 
+def run_continuously(query_builder, checkpoint: str, every: str = "2 seconds"):
+    """Start a streaming write that processes new input every ``every``; returns the running query."""
+    return query_builder.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def forward_payloads(payloads: DataFrame, fmt: str = "parquet", options: dict | None = None):
+    """A stream writer that forwards payloads to the rating feed.
+
+    For a broker (``fmt='kafka'``) each record is keyed by its user id so a user's ratings stay in
+    order within one topic partition; file sinks get the payload column. Exactly-once delivery
+    comes from the checkpoint given when the writer is started.
+    """
+    if fmt == "kafka":
+        key = F.split_part(F.col("payload"), F.lit("|"), F.lit(1))
+        out = payloads.select(F.regexp_replace(key, _EDGE_SPACE, "").alias("key"), F.col("payload").alias("value"))
+    else:
+        out = payloads.select("payload")
+    return out.writeStream.format(fmt).options(**(options or {}))
+
+
 def candidates(events: DataFrame, neighbours: DataFrame, n: int = CANDIDATES) -> DataFrame:
     """The ``n`` nearest neighbours of each event's song: ``(uid, mid, ts, candidate, sim)``."""
     top = neighbours.filter(F.col("rank") <= n).select("mid", F.col("other_mid").alias("candidate"), "sim", "rank")

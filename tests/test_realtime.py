@@ -89,3 +89,18 @@ def test_realtime_lists_do_not_depend_on_batches(spark, small_dir):
     two_batches = R.user_list_upsert(spark, small_dir, log_path=folder + "/*/*.parquet", files_per_trigger=1)
     one_batch = R.user_list_upsert(spark, small_dir)
     assert rows_of_spark(two_batches) == rows_of_spark(one_batch)
+
+
+def test_continuous_trigger_processes_new_files(spark, small_dir):
+    folder, first, second = _split_log(spark, small_dir)
+    first.coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    out = tempfile.mkdtemp(prefix="cadenza-cont-")
+    payloads = rs.extract_payloads(rs.read_log_stream(spark, folder + "/*/*.parquet"))
+    q = rs.run_continuously(rs.forward_payloads(payloads, "parquet", {"path": out + "/feed"}), out + "/ck", "1 second")
+    q.processAllAvailable()
+    second.coalesce(1).write.parquet(os.path.join(folder, "part2"))
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(out + "/feed").count()
+    want = rs.extract_payloads(read_table(spark, small_dir, "rating_log")).count()
+    assert got == want
