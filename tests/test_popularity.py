@@ -61,3 +61,16 @@ def test_month_of_null_time_is_null(spark):
                                "uid long, mid long, score double, ts timestamp")
     got = {(r.mid, r.yearmonth, r["count"]) for r in charts.monthly_counts(df).collect()}
     assert got == {(2, None, 1), (2, 202209, 1)}
+
+
+def test_hot_song_is_pre_aggregated(spark):
+    # One song holds a third of the rows; counts must be exact and aggregated before the shuffle.
+    rows = spark.range(0, 3000).select(
+        (F.col("id") % 50).alias("uid"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 200 + 100).cast("long").alias("mid"),
+        F.lit(8.0).alias("score"), F.lit(None).cast("timestamp").alias("ts")).repartition(6)
+    counts = charts.rating_counts(rows)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") >= 2 and "Exchange" in plan
+    got = {r.mid: r["count"] for r in counts.collect()}
+    assert got[7] == 1000 and sum(got.values()) == 3000
