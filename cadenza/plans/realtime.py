@@ -152,9 +152,9 @@ def candidate_rescore(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def _realtime(spark: SparkSession, base_dir: str, out_dir: str | None, log_path: str | None,
-              files_per_trigger: int | None) -> tuple[str, DataFrame]:
+              files_per_trigger: int | None, graph_path: str | None = None) -> tuple[str, DataFrame]:
     out, ckpt = _stream_dirs(spark, "realtime", out_dir)
-    graph_path = _neighbour_graph(spark, base_dir, out)
+    graph_path = graph_path or _neighbour_graph(spark, base_dir, out)
     ratings, _ = rs.parse_ratings(rs.read_log_stream(spark, log_path or table_path(base_dir, "rating_log"),
                                                      files_per_trigger))
     recent = rs.recent_ratings_stream(ratings)
@@ -164,14 +164,20 @@ def _realtime(spark: SparkSession, base_dir: str, out_dir: str | None, log_path:
 
 
 def realtime_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             log_path: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Served lists after the whole log: per user, the rescored neighbours of the newest rating."""
-    _, lists = _realtime(spark, base_dir, out_dir, log_path, files_per_trigger)
+                             log_path: str | None = None, files_per_trigger: int | None = None,
+                             graph_path: str | None = None) -> DataFrame:
+    """Served lists after the whole log: per user, the rescored neighbours of the newest rating.
+
+    ``graph_path`` may name a published content neighbour graph (as written by the content
+    similarity job); without it the graph is built from the catalog first.
+    """
+    _, lists = _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, graph_path)
     return lists.filter(F.col("mid").isNotNull())
 
 
 def user_list_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     log_path: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+                     log_path: str | None = None, files_per_trigger: int | None = None,
+                     graph_path: str | None = None) -> DataFrame:
     """The served-list table itself, including users whose latest event left an empty list."""
-    _, lists = _realtime(spark, base_dir, out_dir, log_path, files_per_trigger)
+    _, lists = _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, graph_path)
     return lists
