@@ -175,7 +175,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encode = _vocabulary(name).encode
-        return pa.array([None if t is None else encode(t) for t in map(pa.Scalar.as_py, texts)], pa.list_(pa.int32()))
+        return pa.array([encode(t.as_py()) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
 
     return ids(text)
 
@@ -187,6 +187,6 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
         decode = _vocabulary(name).decode
-        return pa.array([None if r is None else decode(r) for r in map(pa.Scalar.as_py, rows)], pa.binary())
+        return pa.array([decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.binary())
 
     return data(ids)

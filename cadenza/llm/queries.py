@@ -19,11 +19,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def _span_report(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
     """Counts for each base kind, a digest of the base spans and all spans as text."""
     kept = F.filter("spans", lambda s: s["kind"].isin(*base))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
-    return found.select("doc_id", *counts, F.sha2(_listed(kept), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *[_count(kind) for kind in base], F.sha2(_listed(kept), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
