@@ -19,7 +19,7 @@ _SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _WIDE_GAP = re.compile(r" \s")
 
-#: Words and token pairs that a process remembers; each table starts anew beyond it.
+#: Words, prefixes and token pairs that a process remembers; each table starts anew beyond it.
 REMEMBERED = 400_000
 
 
@@ -38,6 +38,7 @@ class Vocabulary:
         self._halves: dict[str, list[str]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._prefixes: dict[str, int] = {}
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -107,11 +108,37 @@ class Vocabulary:
     def _pieces(self, text: str) -> list[int]:
         ids = []
         for piece in _SPLIT.findall(text):
-            data = piece.encode()
-            rank = self.ranks.get(data.decode("latin-1"))
-            ids += PrefixTable(self, data).ids() if rank is None else [rank]
+            data = piece if piece.isascii() else piece.encode().decode("latin-1")
+            if len(data) > 64:
+                ids += PrefixTable(self, piece.encode()).ids()
+                continue
+            found = []
+            while data:
+                token = self._prefixes.get(data)
+                token = self._last(data) if token is None else token
+                found.append(token)
+                data = data[:-self.width[token]]
+            ids += found[::-1]
         return ids
 
+    def _last(self, prefix: str) -> int:
+        """The last token of a short prefix. Words begin alike, so all share one table of prefixes."""
+        token = self._prefixes.get(prefix)
+        if token is None:
+            for begin in range(len(prefix)):
+                token = self.ranks.get(prefix[begin:])
+                if token is not None:
+                    if not begin:
+                        break
+                    before = self._last(prefix[:begin])
+                    fits = self.pairs.get((before, token))
+                    if fits or fits is None and self.adjacent(before, token):
+                        break
+            if len(self._prefixes) >= REMEMBERED:
+                self._prefixes.clear()
+            self._prefixes[prefix] = token
+        return token
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
