@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, exact_dedup, pii, secrets
+from cadenza.llm import byte_bpe, exact_dedup, pii, quality, secrets, toxicity
 from cadenza.llm.staging import read_input
 from cadenza.session import new_run_dir
 
@@ -48,6 +48,35 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document's labels are kept for measuring, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def _labels(spark: SparkSession, tables_dir: str, name: str, held_out: Column) -> DataFrame:
+    """``(id, label)`` to learn from."""
+    return read_input(spark, tables_dir, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col(name).alias("label"))
+
+
+def _judged(scores: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    return (scores.withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), *more))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, with the labelled examples that say so."""
+    held_out = _held_out(3, 1)
+    scores = toxicity.toxicity_scores(read_input(spark, tables_dir, "documents"), _labels(spark, tables_dir, "toxic", held_out))
+    return _judged(scores, held_out, "evidence")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    held_out = _held_out(4, 2)
+    scores = quality.quality_scores(read_input(spark, tables_dir, "documents"), _labels(spark, tables_dir, "quality", held_out))
+    return _judged(scores, held_out)
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as BPE tokens and back: token count and digests of the ids and the decoded bytes."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
