@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, exact_dedup, pii, quality, secrets, toxicity
+from cadenza.llm import byte_bpe, exact_dedup, near_text, pii, quality, secrets, toxicity
 from cadenza.llm.staging import read_input
 from cadenza.session import new_run_dir
 
@@ -48,6 +48,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its group of texts that share at least 85 % of their three-word shingles."""
+    found = near_text.near_copies(read_input(spark, tables_dir, "documents"), width=3, percent=85)
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document's labels are kept for measuring, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
