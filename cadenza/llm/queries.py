@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, exact_dedup, near_text, pii, quality, secrets, toxicity
+from cadenza.llm import byte_bpe, exact_dedup, licenses, mixing, near_text, near_vectors, pii, quality, secrets, toxicity
 from cadenza.llm.staging import read_input
 from cadenza.session import new_run_dir
 
@@ -55,6 +55,25 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding, how many others have a cosine of 0.95 or more with it, and its group."""
+    found = near_vectors.near_vectors(read_input(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of a mixture in which small sources occur up to twice as often, with their places."""
+    mixed = mixing.mixed_sources(read_input(spark, tables_dir, "documents").select("doc_id", "source", "text"), repeats=2.0)
+    return mixed.select("doc_id", "source", F.col("_pass").cast("int").alias("pass"), F.col("_place").alias("place"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document, with their coverage of the known wording."""
+    found = licenses.with_licenses(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), "notices")
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document's labels are kept for measuring, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
