@@ -121,9 +121,9 @@ def _border(trees: np.ndarray, keys: np.ndarray, ids: np.ndarray, part: slice) -
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.select("a", "b").join(left, "a").join(right, "b")
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b").distinct(), "b", "left_semi")
+    both = left.join(right, "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.select("a", "b", (100 * shared >= percent * (F.size("x") + F.size("y") - shared)).alias("linked"))
 
@@ -166,7 +166,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         if turn < 4:
             ends = grouped.select(F.explode(F.array("ca", "cb")).alias("group"), F.struct("alike", "a", "b").alias("pair"))
             picked = ends.groupBy("group").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-        checked = staged(_confirmed(picked, full, percent), "checked-pairs")
+        # Written first: its size is then known, and a small round moves only the sets it needs.
+        checked = staged(_confirmed(staged(picked, "picked-pairs"), full, percent), "checked-pairs")
         links = (checked.where("linked").join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b")
                  .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
         merged = connected_components(links).toDF("component", "root")

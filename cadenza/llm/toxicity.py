@@ -42,7 +42,7 @@ class ExampleIndex:
         padded = -len(order) % block
         self.ids = np.array([examples[i][0] for i in order] + [-1] * padded, dtype=np.int64)
         self.labels = np.array([examples[i][1] for i in order] + [0] * padded)
-        self.postings = np.pad(vectors[order], ((0, padded), (0, 0))).T.reshape(len(terms), -1, block).copy()
+        self.postings = np.pad(vectors[order], ((0, padded), (0, 0))).T.reshape(len(terms), (len(order) + padded) // block, block).copy()
         self.highest = self.postings.max(axis=2, initial=0)
 
     def counts(self, text: str | None) -> dict[int, int]:
