@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seconds since 1970 that fall in years 1 to 9999, the range of a timestamp.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -168,7 +168,7 @@ def meter_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame
     ties; before any change 4/4 holds.
     """
     ch = _changes(pieces, "meter")
-    last = F.element_at(F.filter("meters", lambda m: m["pos"] <= F.col("onset")), -1)
+    last = F.try_element_at(F.filter("meters", lambda m: m["pos"] <= F.col("onset")), F.lit(-1))
     return (
         notes_with_onset.join(ch, "piece_id", "left")
         .withColumn("meter", F.when(last.isNull(), F.lit(9)).otherwise(last["code"]).cast("int"))
@@ -180,7 +180,7 @@ def meter_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame
 def tempo_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add the tempo code in force at each onset, 120 BPM before any change."""
     ch = _changes(pieces, "tempo")
-    last = F.element_at(F.filter("tempos", lambda t: t["pos"] <= F.col("onset")), -1)
+    last = F.try_element_at(F.filter("tempos", lambda t: t["pos"] <= F.col("onset")), F.lit(-1))
     return (
         notes_with_onset.join(ch, "piece_id", "left")
         .withColumn("tempo", F.coalesce(last["code"], F.lit(DEFAULT_TEMPO_CODE)).cast("int"))

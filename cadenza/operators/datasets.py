@@ -96,21 +96,21 @@ def fold_datasets(samples: DataFrame, folds: DataFrame, n: int = FOLDS) -> DataF
                          "piece_id", "draw", "window")
 
 
-def event_sequences(encoded: DataFrame, style: str = "CP", crop: int = 1024) -> DataFrame:
+def event_sequences(encoded: DataFrame, style: str = "CP", crop: int | None = None) -> DataFrame:
     """``(piece_id, ids)``: compound (CP) or REMI event ids wrapped by 8 start and 8 end ids.
 
     On a new bar the event (bar, meter) is emitted; on a new bar or position (position, tempo);
     on any of these or a new program (program); then (pitch, duration, velocity). CP fills each
-    event to 8 slots with the filler id and keeps ``8 * crop`` ids; REMI keeps the ids of the
-    first ``crop`` tokens. Each note yields at least one token, so only the first ``crop`` notes
-    are ever needed and a piece's list stays bounded however long the piece is.
+    event to 8 slots with the filler id. All notes of a piece are kept unless ``crop`` is given: then
+    CP keeps ``8 * crop`` ids and REMI the ids of the first ``crop`` tokens.
     """
     offs = field_offsets()
 
     def tok(f: int) -> Column:
         return F.col(enc.FIELDS[f]) + offs[f]
 
-    notes = encoded.filter(F.col("idx") < crop)
+    # Each note yields at least one token, so a crop never needs more notes than tokens.
+    notes = encoded if crop is None else encoded.filter(F.col("idx") < crop)
     prev = notes.select("piece_id", (F.col("idx") + 1).alias("idx"), F.col("bar").alias("pb"),
                         F.col("pos").alias("pp"), F.col("program").alias("pg"))
     j = notes.join(prev, ["piece_id", "idx"], "left")
@@ -129,8 +129,7 @@ def event_sequences(encoded: DataFrame, style: str = "CP", crop: int = 1024) ->
         event([tok(3), tok(4), tok(5)], None)))
     per = j.groupBy("piece_id").agg(F.array_sort(F.collect_list(F.struct("idx", tokens.alias("t")))).alias("notes"))
     flat = F.flatten(F.transform("notes", lambda n: n["t"]))
-    keep = 8 * crop if style == "CP" else crop
-    body = F.slice(flat, 1, keep)
+    body = flat if crop is None else F.slice(flat, 1, 8 * crop if style == "CP" else crop)
     wrap = F.concat(F.array_repeat(F.lit(BOS), 8), body, F.array_repeat(F.lit(EOS), 8))
     return per.select("piece_id", wrap.alias("ids"))
 

@@ -14,8 +14,7 @@ from cadenza.functions.ordering import with_global_position
 from cadenza.session import checkpoint_root
 
 
-def insert_rows(table: DataFrame, new: DataFrame, id_col: str, unique: list[str], order: list[str],
-                max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def insert_rows(table: DataFrame, new: DataFrame, id_col: str, unique: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
     """Insert ``new`` rows in ``order``, generating ids and rejecting clashes on ``unique`` columns.
 
     A row is rejected when a non-null value of a unique column equals one in the table or one
@@ -49,7 +48,7 @@ def insert_rows(table: DataFrame, new: DataFrame, id_col: str, unique: list[str]
     status = ordered.select("_seq").join(clash_old, "_seq", "left").select(
         "_seq", F.when(F.col("_clash").isNotNull(), "rejected").alias("_state"), "_clash")
     status = status.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         undecided = status.filter(F.col("_state").isNull()).select("_seq")
         if undecided.isEmpty():
             break

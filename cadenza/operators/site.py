@@ -204,7 +204,10 @@ def resolve_songs(requests: DataFrame, song: DataFrame, gram: int = 3) -> DataFr
         .filter(F.col("lname").contains(F.col("lreq")))
         .groupBy("request").agg(F.min("id").alias("song_id"))
     )
-    return reqs.select("request").join(hits, "request", "left")
+    # An empty request is part of every name.
+    smallest = names.agg(F.min("id").alias("_smallest"))
+    return (reqs.select("request").join(hits, "request", "left").crossJoin(F.broadcast(smallest))
+            .select("request", F.when(F.col("request") == "", F.col("_smallest")).otherwise(F.col("song_id")).alias("song_id")))
 
 
 def count_rows(tables: dict[str, DataFrame], label: str = "entity") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cadenza.functions.columns import EPOCH_RANGE
 from cadenza.sources.publish import snapshot_ids
 from cadenza.sources.tables import RATING_LOG
 
@@ -89,7 +90,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     uid, mid, score, ts = (_field(parts, i) for i in range(4))
     valid = ((F.size(parts) == 4) & uid.rlike(_INT) & mid.rlike(_INT) & score.rlike(_NUM) & ts.rlike(_INT)
              & uid.try_cast("long").isNotNull() & mid.try_cast("long").isNotNull()
-             & ts.try_cast("long").isNotNull())
+             & F.coalesce(ts.try_cast("long").between(*EPOCH_RANGE), F.lit(False)))
     return payloads.select(
         "*",
         F.when(valid, uid.try_cast("long")).alias("uid"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cadenza.functions import encoding as enc
 from cadenza.operators import corpus as C
 from cadenza.plans import corpus as P
+from cadenza.sources.tables import SCHEMAS
 from harness import assert_same
 
 CASES = [
@@ -87,3 +88,10 @@ def test_split_counts_are_exact(spark, small_dir):
     assert got.get("train", 0) == 98 * n // 100
     assert got.get("train", 0) + got.get("valid", 0) == 99 * n // 100
 
+
+
+def test_defaults_hold_before_a_late_first_change(spark):
+    pieces = spark.createDataFrame([(1, "a.mid", 480, [(4800, 3, 4)], [(4800, 90.0)])], SCHEMAS["pieces"])
+    notes = spark.createDataFrame([(1, 0), (1, 200)], "piece_id long, onset int")
+    assert [r.is44 for r in C.meter_at_onsets(notes, pieces).orderBy("onset").collect()] == [True, False]
+    assert C.tempo_at_onsets(notes, pieces).where("tempo is null").count() == 0

@@ -23,3 +23,11 @@ def test_patch_replace_delete(spark):
     assert sorted(tuple(r) for r in M.replace_rows(t, rep, "id").collect()) == [(1, "a", "x"), (2, "B", None)]
     keys = spark.createDataFrame([(1,)], "id long")
     assert [tuple(r) for r in M.delete_rows(t, keys, ["id"]).collect()] == [(2, "b", "y")]
+
+
+def test_insert_decides_every_row_of_a_long_chain(spark):
+    table = spark.createDataFrame([(1, "ann", "1")], "id long, username string, phone_num string")
+    # Each row shares a value with the next, so that every second one is accepted.
+    new = spark.createDataFrame([(i, f"u{i // 2}", f"p{(i + 1) // 2}") for i in range(9)], "k int, username string, phone_num string")
+    after, rejects = M.insert_rows(table, new, "id", ["username", "phone_num"], ["k"])
+    assert after.count() == 1 + 5 and rejects.count() == 4

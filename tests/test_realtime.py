@@ -104,3 +104,9 @@ def test_continuous_trigger_processes_new_files(spark, small_dir):
     got = spark.read.parquet(out + "/feed").count()
     want = rs.extract_payloads(read_table(spark, small_dir, "rating_log")).count()
     assert got == want
+
+
+def test_times_outside_the_calendar_are_rejected(spark):
+    # Made-up payloads: seconds, then the same time in microseconds.
+    rows = spark.createDataFrame([("1|2|8|1700000000",), ("1|2|8|1700000000000000",)], "payload string")
+    assert sorted((len(r.payload), r.valid, r.ts is None) for r in rs.parse_payloads(rows).collect()) == [(16, True, False), (22, False, True)]

@@ -77,3 +77,9 @@ def test_routes_ratings_likes_and_user_tags(spark):
     music = spark.createDataFrame([(5, "a"), (6, "b")], "mid long, name string")
     tags = spark.createDataFrame([(5, "rock"), (5, "pop"), (5, "rock")], "mid long, tag string")
     assert sorted(tuple(r) for r in site.catalog_with_user_tags(music, tags).collect()) == [(5, "a", "pop|rock"), (6, "b", None)]
+
+
+def test_an_empty_request_matches_every_name(spark):
+    song = spark.createDataFrame([(4, "b"), (2, "A"), (1, None)], "id long, name string")
+    requests = spark.createDataFrame([("",), ("B",), ("x",)], "request string")
+    assert {r.request: r.song_id for r in site.resolve_songs(requests, song).collect()} == {"": 2, "B": 4, "x": None}
