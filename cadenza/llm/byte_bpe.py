@@ -204,7 +204,8 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
         encode = _vocabulary(name).encode
         return pa.array([encode(t.as_py()) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
 
-    return ids(text)
+    # Spark would put a deterministic function once more inside each Python function that reads its result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
