@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from cadenza.llm import components
 from cadenza.llm.components import connected_components
 from cadenza.llm.exact_dedup import drop_exact_copies, exact_copies
 from cadenza.llm.near_text import drop_near_copies, near_copies
@@ -25,7 +27,9 @@ def _groups(nodes, links) -> dict:
             return label
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("few", [0, 50, 1000])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW", few)
     links = [(i, i + 1) for i in range(60)] + [(500, i) for i in range(100, 160)] + [(900, 900), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     real = [p for p in links if p[0] is not None]
