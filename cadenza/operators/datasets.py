@@ -140,16 +140,13 @@ def mask_tokens(seqs: DataFrame, strategies: tuple[str, ...] = ("bar",), p: floa
 
     Each sequence takes one strategy. The draw ``u`` is shared per token (``element``), per note
     (``compound``) or per (bar, program, field) (``bar``); the start and end blocks draw once each.
-    ``u < p * p_random`` puts a random id of the same field, ``u < p * (p_random + p_keep)`` keeps
+    ``u < p * p_random`` puts a random id of the whole vocabulary, ``u < p * (p_random + p_keep)`` keeps
     the token as a target, ``u < p`` puts the mask id; non-targets are padding in the target.
     """
     offs = field_offsets()
-    sizes = enc.FIELD_SIZES
     strat_arr = F.array(*[F.lit(s) for s in strategies])
     pick = F.element_at(strat_arr, (F.floor(unit_hash(seed, "piece_id", "window", F.lit(epoch), F.lit("s")) * len(strategies))
                                     .cast("int") + 1))
-    off_arr = F.array(*[F.lit(o) for o in offs])
-    size_arr = F.array(*[F.lit(s) for s in sizes])
 
     def draw_key(i: Column, ids: Column, strategy: Column) -> Column:
         n_body = F.size(ids) - 16
@@ -166,10 +163,7 @@ def mask_tokens(seqs: DataFrame, strategies: tuple[str, ...] = ("bar",), p: floa
 
     def masked(i: Column, x: Column, ids: Column, strategy: Column) -> Column:
         u = unit_hash(seed, "piece_id", "window", F.lit(epoch), draw_key(i, ids, strategy))
-        field = F.pmod(i - 8, F.lit(8)).cast("int")
-        in_body = (i >= 8) & (i < F.size(ids) - 8)
-        rnd_code = F.floor(unit_hash(seed, "piece_id", "window", F.lit(epoch), i, F.lit("r")) * F.get(size_arr, field)).cast("int")
-        rnd = F.when(in_body, F.get(off_arr, field) + rnd_code).otherwise(x)
+        rnd = F.floor(unit_hash(seed, "piece_id", "window", F.lit(epoch), i, F.lit("r")) * (MASK_ID + 1)).cast("int")
         src = F.when(u < p * p_random, rnd).when(u < p * (p_random + p_keep), x).when(u < p, F.lit(MASK_ID)).otherwise(x)
         tgt = F.when(u < p, x).otherwise(F.lit(PAD))
         return F.struct(src.alias("s"), tgt.alias("t"))

@@ -43,6 +43,8 @@ def test_fit_length_and_masking(spark):
     assert out.source == [D.MASK_ID] * 24 and out.target == df.first().ids
     kept = D.mask_tokens(df, strategies=("compound",), p=0.0).first()
     assert kept.source == df.first().ids and kept.target == [1] * 24
+    drawn = D.mask_tokens(df, strategies=("element",), p=1.0, p_random=1.0, p_keep=0.0).first()
+    assert all(0 <= x <= D.MASK_ID for x in drawn.source) and len(set(drawn.source[:8])) > 1 and drawn.target == df.first().ids
 
 
 def test_phrase_pair_expansion(spark):
