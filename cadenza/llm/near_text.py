@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.llm.components import connected_components
+from cadenza.llm.keys import row_key
 from cadenza.llm.staging import staged
 
 VALUES = 64  # min-hashes in a signature, two bytes each
@@ -179,7 +180,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the row of the smallest id of each component, all columns unchanged."""
-    stay = near_copies(docs, id_col, text_col, **options).where("id = component").select(F.col("id").alias("_stay")).distinct()
-    ids = docs.withColumn("_id", F.col(id_col))
-    return ids.join(stay, F.col("_id") == F.col("_stay"), "left_semi").drop("_id")
+    """``docs`` with the row of the smallest id of each component, all columns unchanged.
+
+    A row with a null id is compared like any other and stays if no row with an id is a copy of it.
+    """
+    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    stay = near_copies(keyed, "_key", text_col, **options).where("id = component").select(F.col("id").alias("_key")).distinct()
+    return keyed.join(stay, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -96,3 +96,20 @@ def test_mixture_keeps_all_and_meets_the_weights(spark):
 def test_pipeline_on_odd_tables(spark, odd_dir):
     encoded = corpus_pipeline.run(spark, odd_dir)
     assert encoded.count() > 0 and encoded.where("n_tokens != size(ids)").count() == 0
+
+
+def test_filters_decide_by_text_where_ids_are_null(spark, tmp_path):
+    # Texts and labels made up for the test.
+    good, bad = "the river runs past the old mill and on to the sea", "you vile rotten fool go away from here right now"
+    rows = [(i, f"{bad if i % 2 else good} {i}") for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame(rows + [(None, good), (None, bad)], "doc_id long, text string")
+    kept = corpus_pipeline.without_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and [r.text for r in kept.where("doc_id is null").collect()] == [good]
+
+    long = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, long), (None, long + " end"), (None, good), (None, None), (None, bad), (None, f"{bad} {bad}")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, long), (None, good), (None, None), (None, bad), (None, f"{bad} {bad}")}
