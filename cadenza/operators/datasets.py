@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions import encoding as enc
 from cadenza.functions.columns import unit_hash
 from cadenza.functions.ordering import with_global_position
-from cadenza.operators.corpus import BOS, EOS, FILLER, PAD, SPECIALS, field_offsets, rank_within
+from cadenza.operators.corpus import BAR_MAX, BOS, EOS, FILLER, PAD, SPECIALS, field_offsets, rank_within
 
 # Folds of the genre task and draws per piece.
 FOLDS = 5
@@ -96,24 +96,26 @@ def fold_datasets(samples: DataFrame, folds: DataFrame, n: int = FOLDS) -> DataF
                          "piece_id", "draw", "window")
 
 
-def event_sequences(encoded: DataFrame, style: str = "CP", crop: int | None = None) -> DataFrame:
-    """``(piece_id, ids)``: compound (CP) or REMI event ids wrapped by 8 start and 8 end ids.
+def event_sequences(windows: DataFrame, style: str = "CP", crop: int | None = None) -> DataFrame:
+    """``(piece_id, window, part, ids)``: compound (CP) or REMI event ids wrapped by 8 start and 8 end ids.
 
     On a new bar the event (bar, meter) is emitted; on a new bar or position (position, tempo);
     on any of these or a new program (program); then (pitch, duration, velocity). CP fills each
-    event to 8 slots with the filler id. All notes of a piece are kept unless ``crop`` is given: then
-    CP keeps ``8 * crop`` ids and REMI the ids of the first ``crop`` tokens.
+    event to 8 slots with the filler id. ``windows`` are those of ``note_windows``, so a piece of any
+    length is spread over sequences of bounded size that hold all its notes. Bar ids end at
+    ``BAR_MAX``: a window that crosses a multiple of it gives one sequence for each ``part`` of the
+    piece, with bars counted from the part's start. With ``crop``, CP keeps ``8 * crop`` ids of a
+    sequence and REMI the ids of the first ``crop`` tokens.
     """
     offs = field_offsets()
 
     def tok(f: int) -> Column:
         return F.col(enc.FIELDS[f]) + offs[f]
 
-    # Each note yields at least one token, so a crop never needs more notes than tokens.
-    notes = encoded if crop is None else encoded.filter(F.col("idx") < crop)
-    prev = notes.select("piece_id", (F.col("idx") + 1).alias("idx"), F.col("bar").alias("pb"),
-                        F.col("pos").alias("pp"), F.col("program").alias("pg"))
-    j = notes.join(prev, ["piece_id", "idx"], "left")
+    group = ["piece_id", "window", "part"]
+    parts = windows.withColumn("part", F.floor(F.col("bar") / BAR_MAX).cast("int")).withColumn("bar", F.pmod("bar", F.lit(BAR_MAX)))
+    before = Window.partitionBy(*group).orderBy("idx")
+    j = parts.withColumns({"pb": F.lag("bar").over(before), "pp": F.lag("pos").over(before), "pg": F.lag("program").over(before)})
     new_bar = F.col("pb").isNull() | (F.col("bar") != F.col("pb"))
     new_pos = new_bar | (F.col("pos") != F.col("pp"))
     new_prog = new_pos | (F.col("program") != F.col("pg"))
@@ -127,11 +129,11 @@ def event_sequences(encoded: DataFrame, style: str = "CP", crop: int | None = No
     tokens = F.flatten(F.array(
         event([tok(0), tok(6)], new_bar), event([tok(1), tok(7)], new_pos), event([tok(2)], new_prog),
         event([tok(3), tok(4), tok(5)], None)))
-    per = j.groupBy("piece_id").agg(F.array_sort(F.collect_list(F.struct("idx", tokens.alias("t")))).alias("notes"))
+    per = j.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("idx", tokens.alias("t")))).alias("notes"))
     flat = F.flatten(F.transform("notes", lambda n: n["t"]))
     body = flat if crop is None else F.slice(flat, 1, 8 * crop if style == "CP" else crop)
     wrap = F.concat(F.array_repeat(F.lit(BOS), 8), body, F.array_repeat(F.lit(EOS), 8))
-    return per.select("piece_id", wrap.alias("ids"))
+    return per.select(*group, wrap.alias("ids"))
 
 
 def mask_tokens(seqs: DataFrame, strategies: tuple[str, ...] = ("bar",), p: float = MASK_P,

@@ -90,12 +90,12 @@ def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoded
 
 
-def event_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compound and REMI event id sequences of every encoded piece."""
-    encoded = _encoded(spark, base_dir)
-    cp = D.event_sequences(encoded, "CP").withColumn("style", F.lit("CP"))
-    remi = D.event_sequences(encoded, "REMI").withColumn("style", F.lit("REMI"))
-    return cp.unionByName(remi).select("piece_id", "style", "ids")
+def event_sequences(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Compound and REMI event id sequences of every token window."""
+    windows = C.note_windows(_encoded(spark, base_dir), seed=seed)
+    cp = D.event_sequences(windows, "CP").withColumn("style", F.lit("CP"))
+    remi = D.event_sequences(windows, "REMI").withColumn("style", F.lit("REMI"))
+    return cp.unionByName(remi).select("piece_id", "window", "part", "style", "ids")
 
 
 def mask_tokens(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:

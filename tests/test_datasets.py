@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import corpus as C
 from cadenza.operators import datasets as D
 from cadenza.plans import datasets as P
 from harness import assert_same
@@ -77,3 +78,20 @@ def test_line_pairs_are_disjoint(spark):
     train = {r.line_no // 2 for r in out if r.split == "train"}
     test = {r.line_no // 2 for r in out if r.split == "test"}
     assert len(train) == 5 and len(test) == 5 and not train & test and len(out) == 20
+
+
+def test_event_sequences_spread_a_long_piece_and_keep_all_notes(spark):
+    notes = spark.range(3000).selectExpr(
+        "7L as piece_id", "id as idx", "cast(id div 5 as int) as bar", "cast(id % 5 as int) as pos", "0 as program",
+        "cast(id % 100 as int) as pitch", "1 as duration", "2 as velocity", "9 as meter", "35 as tempo")
+    offs = C.field_offsets()
+    for style in ("CP", "REMI"):
+        rows = D.event_sequences(C.note_windows(notes, size=100, overlap=1), style).collect()
+        assert max(len(r.ids) for r in rows) <= 16 + 100 * 4 * 8
+        pitches, bars = [], []
+        for r in sorted(rows, key=lambda r: (r.window, r.part)):
+            assert r.ids[:8] == [C.BOS] * 8 and r.ids[-8:] == [C.EOS] * 8
+            pitches += [x - offs[3] for x in r.ids[8:-8] if offs[3] <= x < offs[4]]
+            bars += [x - offs[0] + r.part * C.BAR_MAX for x in r.ids[8:-8] if offs[0] <= x < offs[1]]
+        assert pitches == [i % 100 for i in range(3000)]
+        assert sorted(set(bars)) == list(range(600))
