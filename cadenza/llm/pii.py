@@ -27,7 +27,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _RUN = re.compile(r"[0-9]+")
 _LOGIN = re.compile(r"[^\s/?#@<>\"']+@(?:[A-Za-z0-9-]+\.)*[A-Za-z0-9-]+(?::[0-9]+)?")
-_IDENTIFIER = re.compile(r"(?:\s?(?:no\.?|number|nr\.?|id))?\s?[:#=]?\s?([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+_IDENTIFIER = re.compile(r"(?:\s?(?i:no\.?|number|nr\.?|id))?\s?[:#=]?\s?([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
 
 def _digits(text: str) -> list[int]:
@@ -94,8 +94,7 @@ _PARSERS = {
 @cache
 def _anchors() -> ahocorasick.Automaton:
     machine = ahocorasick.Automaton()
-    groups = {"@": "@", "+": "+", "digit": DIGITS, "scheme": SCHEMES,
-              "cue": [form for cue in CUES for form in (cue, cue.upper(), cue.capitalize())]}
+    groups = {"@": "@", "+": "+", "digit": DIGITS, "scheme": SCHEMES, "cue": CUES}
     for parser, words in groups.items():
         for word in words:
             machine.add_word(word, (len(word), _PARSERS[parser]))
@@ -106,12 +105,14 @@ def _anchors() -> ahocorasick.Automaton:
 def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, end exclusive, by start and then by kind.
 
-    Within a kind, matches are leftmost and don't overlap; one that fails validation is dropped and
+    Schemes and cue words count in any case. Within a kind, matches are leftmost and don't overlap; one that fails validation is dropped and
     the search goes on behind it.
     """
     free = dict.fromkeys(KINDS, 0)
     found = []
-    for last, (width, parsers) in _anchors().iter(text or ""):
+    text = text or ""
+    # Bytes lower-case A to Z only, so every position stays.
+    for last, (width, parsers) in _anchors().iter(text.encode().lower().decode()):
         at = last + 1 - width
         for kind, parse in parsers:
             if at >= free[kind] and (got := parse(text, at, last + 1, free[kind])):

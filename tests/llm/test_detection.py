@@ -40,6 +40,9 @@ def test_personal_data_of_cues_and_logins():
     text = "see ftp://anna:pw@host.example/x and Account no. 1234-5678-90, recount 12345678"
     assert [(k, text[s:e]) for k, s, e in find_personal_data(text) if k in KINDS[4:]] == [
         ("address", "ftp://anna:pw@host.example"), ("account", "1234-5678-90")]
+    # Identifiers made up for the test.
+    for cue in ("Tax ID: ", "Customer ID: ", "customer Id ", "IBAN ", "É Account Number: ", "Acct No. "):
+        assert [(k, s) for k, s, _ in find_personal_data(cue + "12-3456789")] == [("account", len(cue))], cue
 
 
 def test_personal_data_keeps_rows_and_clashing_columns(spark):
