@@ -77,5 +77,9 @@ def test_license_alignment_and_coverage(spark):
         assert [n for n, *_ in found] == [name, name] and found[0][3] == 1.0
         assert text[found[0][1]:found[0][2]] in wording
     assert find_licenses("a driving licence is not a notice", TEMPLATES, 0.8) == []
+    # Usual notices, with a holder and wording of their own.
+    for name in ("MIT-text", "BSD-3-Clause-text", "GPL-3.0-header", "GPL-3.0-or-later", "BSD-grant"):
+        text = "int x; /* (c) 2020 A. Person\n * " + TEMPLATES[name].replace("copyright holder", "Example Project").replace("\n", "\n * ") + " */ int y;"
+        assert [n for n, *_ in find_licenses(text, TEMPLATES, 0.8)] == [name]
     rows = spark.createDataFrame([(1, None), (2, "Released under the MIT License."), (2, "Released under the MIT License.")], "doc_id long, text string")
     assert sorted(r.n for r in with_licenses(rows).select(F.size("notices").alias("n")).collect()) == [0, 1, 1]
