@@ -16,6 +16,7 @@ from cadenza.llm.keys import row_key
 from cadenza.llm.staging import staged
 
 VALUES = 64  # min-hashes in a signature, two bytes each
+BLOCK = 1 << 18  # shingles in a block of a crowd, about; a task holds two blocks
 _DRAW = np.random.default_rng(11)
 _FACTORS = _DRAW.integers(1, 1 << 63, (VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = _DRAW.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,14 +56,19 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("id", sketch("text").alias("sketch")).select("id", "sketch.*")
 
 
+def _orders(n: int) -> list[np.ndarray]:
+    """The order of the signature's values in each of ``n`` trees."""
+    return [np.random.default_rng(i).permutation(VALUES) for i in range(n)]
+
+
 def _candidates(sets: DataFrame, orders: int, reach: int, least: float) -> DataFrame:
     """``(a, b, alike)``: pairs with at least ``least`` of their signature in common, found among the
     ``reach`` rows that precede each row in every sorted order.
 
-    In a sorted order the rows nearest to a row are those with the longest common prefix, so a
-    sparse region is searched at a shallow depth and a crowded one as deep as it takes.
+    In a sorted order the rows nearest to a row are those with the longest common prefix. Where more
+    than ``reach`` others share a prefix that allows a link, ``_crowds`` has the rest.
     """
-    shuffled = [np.random.default_rng(i).permutation(VALUES) for i in range(orders)]
+    shuffled = _orders(orders)
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,6 +135,55 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", (100 * shared >= percent * (F.size("x") + F.size("y") - shared)).alias("linked"))
 
 
+def _crowds(sets: DataFrame, labels: DataFrame, orders: int, reach: int, share: float) -> DataFrame:
+    """``(tree, prefix, one, two, mine, id, component)``: units of work that compare all rows which share a
+    prefix with more than ``reach`` others and are not all connected yet.
+
+    The prefix is as long as it can be while a pair just alike enough misses it in every tree less than
+    once in 10,000 times. A crowd is cut into blocks of about ``BLOCK`` shingles, and each pair of
+    blocks is a unit. Members of its largest component meet only the other rows.
+    """
+    depth = max((d for d in range(1, VALUES) if (1 - share ** d) ** orders < 1e-4), default=1)
+    prefixes = F.array(*[
+        F.struct(F.lit(i).alias("tree"), F.concat(*[F.substring("signature", 2 * int(at) + 1, 2) for at in order[:depth]]).alias("prefix"))
+        for i, order in enumerate(_orders(orders))])
+    filed = staged(sets.join(labels, F.col("id") == F.col("node")).select("id", "size", "component", F.explode(prefixes).alias("at"))
+                   .select("id", "size", "component", "at.*"), "filed-sets")
+    crowds = (filed.groupBy("tree", "prefix", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+              .groupBy("tree", "prefix").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "component", "size")).alias("home"))
+              .where((F.col("n") > reach + 1) & (F.col("n") > F.col("home.n")))
+              .select("tree", "prefix", F.col("home.component").alias("home"), F.ceil(F.col("home.size") / BLOCK).alias("inner"),
+                      F.ceil((F.col("size") - F.col("home.size")) / BLOCK).alias("outer")))
+    at_home = F.col("component") == F.col("home")
+    mine = F.when(at_home, F.col("outer") + F.pmod(F.xxhash64("id"), "inner")).otherwise(F.pmod(F.xxhash64("id"), "outer"))
+    last = F.when(at_home, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return (filed.join(crowds, ["tree", "prefix"]).withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .select("tree", "prefix", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"), "mine", "id", "component"))
+
+
+def _linked(rows: pa.Table, percent: int) -> pa.Table:
+    """``(a, b)``: links that join the components of one unit, from the exact overlap of all its pairs."""
+    column = rows["shingles"].combine_chunks()
+    sizes = np.diff(column.offsets.to_numpy())
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(column.flatten().to_numpy(), return_inverse=True)
+    components, mine = rows["component"].to_numpy(), rows["mine"].to_numpy()
+    roots, marks, found = components.copy(), np.zeros(len(values), np.int32), []
+    one, two = rows["one"][0].as_py(), rows["two"][0].as_py()
+    for i in np.flatnonzero(mine == one):
+        own = codes[starts[i]:starts[i] + sizes[i]]
+        marks[own] = 1
+        shared = np.add.reduceat(marks[codes], starts)
+        marks[own] = 0
+        near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (roots != roots[i]) & (mine == two)
+        for j in np.flatnonzero(near):
+            if roots[j] != roots[i]:
+                found.append((components[i], components[j]))
+                roots[roots == roots[j]] = roots[i]
+    links = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80,
                 orders: int = 10, reach: int = 16) -> DataFrame:
     """``(id, size, component)`` for every row of ``docs``: the number of distinct shingles of ``width``
@@ -138,7 +193,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Texts with equal sets count once. Of the others, a forest of ``orders`` sorted signatures
     proposes pairs. Round by round the likeliest pairs of each group found so far are checked on full
     sets, until every proposed pair is checked or already connected; a large group of near copies
-    thus costs about one check for each member and not one for each pair.
+    thus costs about one check for each member and not one for each pair. Where more than ``reach``
+    others are alike enough to link with a text and not all are connected by then, all are compared.
 
     Texts without words link with nothing, and their component is their own id. Rows with a null id
     get the component of their text. Repeated rows share a component.
@@ -146,7 +202,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = staged(_sketches(texts, width), "sketches")
     sets = staged(sketches.where("size > 0 and id is not null").groupBy("key", "signature")
-                  .agg(F.min("id").alias("id")), "distinct-sets")
+                  .agg(F.min("id").alias("id"), F.max("size").alias("size")), "distinct-sets")
     share = percent / 100
     least = share - 4.5 * (share * (1 - share) / VALUES) ** 0.5
     open_pairs = staged(_candidates(sets, orders, reach, least), "candidates")
@@ -155,8 +211,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def hashed(rows: pa.Array) -> pa.Array:
         return pa.array([shingles(t.as_py(), width).view(np.int64) for t in rows], pa.list_(pa.int64()))
 
-    near = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = staged(texts.join(near, "id", "left_semi").dropDuplicates(["id"]).select("id", hashed("text").alias("shingles")), "full-sets")
+    def full_sets(ids: DataFrame) -> DataFrame:
+        return staged(texts.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", hashed("text").alias("shingles")), "full-sets")
+
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        """``labels`` after joining the components that ``links`` connects."""
+        merged = connected_components(links).toDF("component", "root")
+        return staged(labels.join(merged, "component", "left").select("node", F.coalesce("root", "component").alias("component")), "groups")
+
+    full = full_sets(open_pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     labels = sets.select(F.col("id").alias("node"), F.col("id").alias("component"))
     turn = 0
@@ -171,10 +234,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         checked = staged(_confirmed(staged(picked, "picked-pairs"), full, percent), "checked-pairs")
         links = (checked.where("linked").join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b")
                  .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
-        merged = connected_components(links).toDF("component", "root")
-        labels = staged(labels.join(merged, "component", "left").select("node", F.coalesce("root", "component").alias("component")), "groups")
+        labels = joined(labels, links)
         open_pairs = staged(grouped.select("a", "b", "alike").join(checked.select("a", "b"), ["a", "b"], "left_anti"), "open-pairs")
         turn += 1
+    crowds = staged(_crowds(sets, labels, orders, reach, share), "crowds")
+    if not crowds.isEmpty():
+        units = crowds.join(full_sets(crowds.select("id")), "id").groupBy("tree", "prefix", "one", "two")
+        labels = joined(labels, units.applyInArrow(lambda rows: _linked(rows, percent), "a long, b long"))
     groups = sets.join(labels, F.col("id") == F.col("node")).select("key", "component")
     return sketches.join(groups, "key", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.llm import components
+from cadenza.llm import components, near_text
 from cadenza.llm.components import connected_components
 from cadenza.llm.exact_dedup import drop_exact_copies, exact_copies
 from cadenza.llm.near_text import drop_near_copies, near_copies
@@ -79,6 +79,21 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_one_template_that_are_no_copies_of_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK", 50_000, raising=False)
+    # Each text replaces other words of the template: 0.87 alike to it, about 0.76 to one another.
+    draw = random.Random(7)
+    template = [f"w{i}" for i in range(300)]
+    texts = [" ".join(template)]
+    for i in range(600):
+        copy = list(template)
+        for at in draw.sample(range(99), 7):
+            copy[3 * at + 2] = f"x{i}-{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component for r in near_copies(docs, width=3, percent=85).collect()} == {0}
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = []
