@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cadenza.llm import queries
 from cadenza.llm.byte_bpe import PrefixTable, Vocabulary, decode, encode
-from cadenza.llm.mixing import mixed_sources, temperature_weights
+from cadenza.llm.mixing import _passes, mixed_sources, temperature_weights
 from cadenza.llm.quality import quality_scores
 from cadenza.llm.toxicity import ExampleIndex, toxicity_scores
 
@@ -93,6 +93,24 @@ def test_mixture_keeps_all_and_meets_the_weights(spark):
     assert mixed_sources(docs.limit(0)).count() == 0
 
 
+def test_mixture_of_very_many_sources(spark):
+    docs = spark.range(100_100).selectExpr("id as doc_id", "cast(greatest(id, 100) as string) as source", "'one two' as text")
+    counts = {r.source: r["count"] for r in mixed_sources(docs, repeats=2.0, blocks=1).groupBy("source").count().collect()}
+    # The one large source is shown once, all others twice.
+    assert len(counts) == 100_000 and counts.pop("100") == 101 and set(counts.values()) == {2}
+
+
+@pytest.mark.parametrize("options", [{"repeats": 1.5}, {"entropy": 0.9}, {"entropy": 1.0, "repeats": 1.2}, {"entropy": 0.2}])
+def test_passes_follow_the_weights(spark, options):
+    tokens = {"large": 900, "small": 90, "tiny": 10, "none": 0}
+    weights = temperature_weights(tokens, **options)
+    table = spark.createDataFrame(list(tokens.items()), "_source string, n long")
+    for budget in (None, 5000):
+        whole = budget or max(tokens[s] / w for s, w in weights.items())
+        got = {r._source: r._passes for r in _passes(table, options.get("entropy"), options.get("repeats"), budget).collect()}
+        assert got == pytest.approx({s: whole * weights[s] / n if n else 1.0 for s, n in tokens.items()}, abs=1e-6)
+
+
 def test_pipeline_on_odd_tables(spark, odd_dir):
     encoded = corpus_pipeline.run(spark, odd_dir)
     assert encoded.count() > 0 and encoded.where("n_tokens != size(ids)").count() == 0
