@@ -92,7 +92,10 @@ def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_sequences(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Compound and REMI event id sequences of every token window."""
-    windows = C.note_windows(_encoded(spark, base_dir), seed=seed)
+    # Written once: both styles read it, and planning the encoder twice takes much driver memory.
+    out = new_run_dir(spark, "event-sequences")
+    publish(_encoded(spark, base_dir), out, "encoded_notes")
+    windows = C.note_windows(read_published(spark, out, "encoded_notes"), seed=seed)
     cp = D.event_sequences(windows, "CP").withColumn("style", F.lit("CP"))
     remi = D.event_sequences(windows, "REMI").withColumn("style", F.lit("REMI"))
     return cp.unionByName(remi).select("piece_id", "window", "part", "style", "ids")
