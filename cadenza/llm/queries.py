@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import byte_bpe, exact_dedup, licenses, mixing, near_text, near_vectors, pii, quality, secrets, toxicity
+from cadenza.llm import (byte_bpe, exact_dedup, licenses, mixing, near_text, near_vectors, packing, phrases, pii, quality, runs,
+                         secrets, toxicity)
 from cadenza.llm.staging import read_input
 from cadenza.session import new_run_dir
 
@@ -112,3 +113,28 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """For every document, how many periodic runs its words have, the most repetitive one, and digests of
+    all runs and of the text without their repeats."""
+    found = runs.with_runs(docs.select("doc_id", "text"))
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("doc_id", "runs", "kept", best.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_input(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as tokens in sequences of up to 1024: the place and a checksum of every piece."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = packing.token_pieces(read_input(spark, tables_dir, "documents"), vocabulary)
+    return packing.packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
