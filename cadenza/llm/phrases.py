@@ -14,7 +14,7 @@ from cadenza.llm.staging import staged
 
 LONGEST = 4
 #: Bytes of text whose n-grams are counted together before they leave a task.
-SHARD = 16 << 20
+SHARD = 6 << 20
 
 _GAP, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -23,6 +23,10 @@ _KIND[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 PATHS = "lang string, phrase string, count long"
+#: Rows that a task hands over at once.
+BATCH = 20_000
+#: Sorted phrases are stored by what each adds to the one before it.
+FRONT_CODED = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 
 
 def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
@@ -37,14 +41,14 @@ def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarra
     first[1:] &= ~inside[:-1]
     starts = offsets[:-1][offsets[:-1] < offsets[1:]]
     first[starts] = inside[starts]
-    begin = np.flatnonzero(first)
-    ends = np.append(np.cumsum(inside, dtype=np.int32)[begin] - 1, inside.sum()).astype(np.int32)
+    begin = np.flatnonzero(first).astype(np.int32)
+    ends = np.append(np.cumsum(inside, dtype=np.int32)[begin] - 1, np.count_nonzero(inside)).astype(np.int32)
     words = pa.StringArray.from_buffers(len(begin), pa.py_buffer(ends), pa.py_buffer(_LOWER[data[inside]])).dictionary_encode()
     order = pc.sort_indices(words.dictionary).to_numpy()
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    text = np.searchsorted(offsets, begin, side="right") - 1
-    piece = np.cumsum(kind == _BREAK, dtype=np.int32)[begin]
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    text = np.searchsorted(offsets, begin, side="right").astype(np.int32) - 1
+    piece = np.searchsorted(np.flatnonzero(kind == _BREAK), begin)
     follows = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False)[:len(begin)]
     return words.dictionary.take(pa.array(order)), place[words.indices.to_numpy()], text, follows
 
@@ -52,23 +56,23 @@ def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarra
 def _shard_paths(langs: pa.StringArray, texts: pa.StringArray) -> pa.RecordBatch:
     """The sorted n-grams that start at each word, up to ``LONGEST`` words within a piece, with their counts."""
     distinct, words, text, follows = _words(texts)
-    lang = langs.dictionary_encode()
-    size, columns, whole = len(distinct) + 1, [words + 1], np.ones(len(words), bool)
-    for ahead in range(1, LONGEST):
-        # Number 0 stands for no word: the piece has ended.
-        whole = whole & np.append(follows[ahead - 1:], np.zeros(min(ahead - 1, len(words)), bool))
-        columns.append(np.where(whole, np.append(words[ahead:], np.zeros(min(ahead, len(words)), np.int64)) + 1, 0))
-    head = (lang.indices.to_numpy()[text].astype(np.int64) * size + columns[0]) * size + columns[1]
-    tail = columns[2] * size + columns[3]
+    lang, size = langs.dictionary_encode(), len(distinct) + 1
+    # Words count from 1 here; 0 stands for no word where the piece has ended.
+    table = np.zeros((LONGEST, len(words)), np.int32)
+    table[0], whole = words + 1, follows
+    for ahead in range(1, min(LONGEST, len(words))):
+        table[ahead, :-ahead] = np.where(whole[:len(words) - ahead], table[0, ahead:], 0)
+        whole = whole[:-1] & follows[ahead:]
+    head = (lang.indices.to_numpy()[text].astype(np.int64) * size + table[0]) * size + table[1]
+    tail = table[2].astype(np.int64) * size + table[3]
     order = np.lexsort((tail, head))
     head, tail = head[order], tail[order]
     new = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))[:len(order)])
-    counts = np.diff(np.append(new, len(order)))
+    counts, rows = np.diff(np.append(new, len(order))), order[new]
     # Each word carries a space, so that all n-grams with one beginning stay neighbours in any order of bytes.
     terms = pa.concat_arrays([pa.array([""]), pc.binary_join_element_wise(distinct, "", " ")])
-    phrase = pc.binary_join_element_wise(*(terms.take(pa.array(c[order][new])) for c in columns), "")
-    return pa.RecordBatch.from_arrays(
-        [lang.dictionary.take(pa.array(lang.indices.to_numpy()[text[order][new]])), phrase, pa.array(counts, pa.int64())], names=["lang", "phrase", "count"])
+    phrase = pc.binary_join_element_wise(*(terms.take(pa.array(column[rows])) for column in table), "")
+    return pa.RecordBatch.from_arrays([langs.take(pa.array(text[rows])), phrase, pa.array(counts, pa.int64())], names=["lang", "phrase", "count"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +83,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done = ends[at - 1] if at else 0
             stop = max(at + 1, int(np.searchsorted(ends, done + SHARD, side="right")))
             part = batch.slice(at, stop - at)
-            yield _shard_paths(part.column(0), part.column(1))
+            paths = _shard_paths(part.column(0), part.column(1))
+            yield from (paths.slice(i, BATCH) for i in range(0, paths.num_rows, BATCH))
             at = stop
 
 
@@ -97,7 +102,8 @@ def _union(least: int):
             table = np.zeros((batch.num_rows, LONGEST), np.int64)
             since = np.searchsorted(path, np.arange(batch.num_rows))
             table[path, np.arange(len(words)) - since[path]] = words + 1
-            changed = np.append(True, batch.column(0).dictionary_encode().indices.to_numpy()[1:] != batch.column(0).dictionary_encode().indices.to_numpy()[:-1])
+            lang = batch.column(0).dictionary_encode().indices.to_numpy()
+            changed = np.append(True, lang[1:] != lang[:-1])
             count, terms = batch.column(2).to_numpy(), pa.concat_arrays([pa.array([""]), distinct])
             for depth in range(LONGEST + 1):
                 if depth:
@@ -124,7 +130,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, text_col: str = "text", lang
     row with an empty phrase counts all words of the language, however few.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    shards = staged(texts.mapInArrow(_shards, PATHS), "phrase-shards")
+    shards = staged(texts.mapInArrow(_shards, PATHS), "phrase-shards", **FRONT_CODED)
     ranges = shards.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
     states = ranges.mapInArrow(_union(least), PATHS).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return states.where((F.col("count") >= least) | (F.col("phrase") == ""))

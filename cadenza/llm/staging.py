@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.session import new_run_dir, table_path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder, with the writer's ``options``, and read it back.
 
     This cuts the lineage: a lost executor costs a reread of files that every machine sees, not a
     recomputation of all earlier steps.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
