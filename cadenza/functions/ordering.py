@@ -1,4 +1,4 @@
-"""Ordering helpers: a distributed global position and 1-based pages."""
+"""Ordering helpers: distributed global positions, ranks within groups and 1-based pages."""
 
 from __future__ import annotations
 
@@ -40,6 +40,17 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     )
 
 
+def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "idx") -> DataFrame:
+    """0-based rank of each row inside its group by ``order`` (ties take distinct ranks).
+
+    Built from a distributed global position minus the group's first position, so even a
+    group holding a third of all rows is numbered by many tasks.
+    """
+    pos = with_global_position(df, [F.asc(group), *order], "_gpos")
+    first = pos.groupBy(group).agg(F.min("_gpos").alias("_first"))
+    return pos.join(first, group).withColumn(name, (F.col("_gpos") - F.col("_first")).cast("int")).drop("_gpos", "_first")
+
+
 def page(df: DataFrame, order: list[Column], number: int, size: int = 15, name: str = "position") -> DataFrame:
     """Rows ``(number-1)*size+1 … number*size`` of ``order`` with their 1-based position.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import encoding as enc
 from cadenza.functions.columns import unit_hash
-from cadenza.functions.ordering import with_global_position
+from cadenza.functions.ordering import rank_within, with_global_position
 
 INT31 = 2 ** 31
 # Code of the default tempo, 120 beats per minute.
@@ -203,17 +203,6 @@ def onset_perplexity(notes: DataFrame, pieces: DataFrame) -> DataFrame:
     return probs.groupBy("piece_id").agg(F.pow(F.lit(2.0), -F.sum(F.col("pk") * F.log2("pk"))).alias("perplexity"))
 
 
-def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "idx") -> DataFrame:
-    """0-based rank of each row inside its group by ``order`` (ties take distinct ranks).
-
-    Built from a distributed global position minus the group's first position, so even a
-    group holding a third of all rows is numbered by many tasks.
-    """
-    pos = with_global_position(df, [F.asc(group), *order], "_gpos")
-    first = pos.groupBy(group).agg(F.min("_gpos").alias("_first"))
-    return pos.join(first, group).withColumn(name, (F.col("_gpos") - F.col("_first")).cast("int")).drop("_gpos", "_first")
-
-
 def valid_pieces(pieces: DataFrame, notes: DataFrame) -> DataFrame:
     """Pieces with a positive ticks-per-beat and no note outside [0, 2^31) or ending before it starts."""
     bad = (F.col("start_tick") < 0) | (F.col("start_tick") >= INT31) | (F.col("end_tick") < 0) \

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import encoding as enc
 from cadenza.functions.columns import unit_hash
-from cadenza.functions.ordering import with_global_position
-from cadenza.operators.corpus import BAR_MAX, BOS, EOS, FILLER, PAD, SPECIALS, field_offsets, rank_within
+from cadenza.functions.ordering import rank_within, with_global_position
+from cadenza.operators.corpus import BAR_MAX, BOS, EOS, FILLER, PAD, SPECIALS, field_offsets
 
 # Folds of the genre task and draws per piece.
 FOLDS = 5

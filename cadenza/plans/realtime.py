@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import similarity as sim
+from cadenza.plans.content import CONTENT_SIMILARITY_SQL, CONTENT_THRESHOLD
 from cadenza.session import new_run_dir, table_path
-from cadenza.sources.publish import publish, publish_keyed, read_published
+from cadenza.sources import buckets
+from cadenza.sources.publish import committed, publish
 from cadenza.sources.tables import read_table
 from cadenza.streaming import ratings as rs
 
@@ -82,11 +84,10 @@ SELECT uid, mid, score, ts FROM (SELECT *, row_number() OVER (PARTITION BY uid O
 
 def recent_ratings_per_user(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             log_path: str | None = None) -> DataFrame:
-    """Each user's 20 newest distinct ratings from the log stream, kept as bounded per-user state."""
+    """Each user's 20 newest distinct ratings from the log stream, kept across batches and restarts."""
     out, ckpt = _stream_dirs(spark, "recent", out_dir)
     ratings, _ = rs.parse_ratings(rs.read_log_stream(spark, log_path or table_path(base_dir, "rating_log")))
-    recent = rs.recent_ratings_stream(ratings)
-    rs.run_to_end(recent.writeStream.outputMode("update").foreachBatch(rs.upsert_sink(f"{out}/recent", ["uid"])), ckpt)
+    rs.run_to_end(ratings.writeStream.foreachBatch(rs.recent_sink(f"{out}/recent")), ckpt)
     return rs.read_snapshot(spark, f"{out}/recent", rs.RECENT_SCHEMA)
 
 
@@ -125,59 +126,92 @@ FROM ratings WHERE ts IS NOT NULL
 """
 
 
-def _neighbour_graph(spark: SparkSession, base_dir: str, out: str) -> str:
-    """Build and publish the content neighbour graph the stream reads; returns its path."""
-    vectors = sim.catalog_tfidf(read_table(spark, base_dir, "music").select("mid", "tag"))
-    pairs = sim.similarity_join(vectors, 0.6)
-    graph = pairs.withColumn("rank", sim.rank_neighbours()).select("mid", "other_mid", "sim", "rank")
-    return publish_keyed(graph, out, "content_neighbours", ["mid", "rank"])
+def publish_index(spark: SparkSession, base_dir: str, out: str) -> str:
+    """Publish the catalog's similarity index, which the stream looks up; returns its folder."""
+    members, similar = sim.signature_index(sim.catalog_tfidf(read_table(spark, base_dir, "music").select("mid", "tag")), CONTENT_THRESHOLD)
+    members.write.parquet(f"{out}/index/members")
+    similar.write.parquet(f"{out}/index/similar")
+    return f"{out}/index"
 
 
 def neighbour_candidates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every valid logged rating, the 20 nearest content neighbours of the rated song."""
     out = out_dir or new_run_dir(spark, "candidates")
-    graph = spark.read.parquet(_neighbour_graph(spark, base_dir, out))
+    vectors = sim.catalog_tfidf(read_table(spark, base_dir, "music").select("mid", "tag"))
+    nearest = spark.read.parquet(publish(sim.top_k_neighbours(vectors, CONTENT_THRESHOLD, rs.CANDIDATES), out, "nearest_songs"))
     ratings, _ = rs.parse_ratings(read_table(spark, base_dir, "rating_log"))
-    return rs.candidates(ratings, graph)
+    return rs.candidates(ratings, nearest)
 
 
 def candidate_rescore(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rescored candidates of each user's newest event against the user's 20 newest ratings."""
-    out = out_dir or new_run_dir(spark, "rescore")
-    graph = spark.read.parquet(_neighbour_graph(spark, base_dir, out))
+    index = publish_index(spark, base_dir, out_dir or new_run_dir(spark, "rescore"))
     ratings, _ = rs.parse_ratings(read_table(spark, base_dir, "rating_log"))
-    recent = rs.recent_ratings(ratings)
-    trigger = recent.filter(F.col("rank") == 1)
-    return rs.rescore(rs.candidates(trigger, graph), recent, graph)
+    lists = rs.served_lists(rs.recent_ratings(ratings), spark.read.parquet(f"{index}/members"), spark.read.parquet(f"{index}/similar"))
+    return lists.where("mid is not null").select("uid", F.col("mid").alias("candidate"), "score")
 
 
-def _realtime(spark: SparkSession, base_dir: str, out_dir: str | None, log_path: str | None,
-              files_per_trigger: int | None, graph_path: str | None = None) -> tuple[str, DataFrame]:
+def _realtime(spark: SparkSession, base_dir: str, out_dir: str | None, log_path: str | None, files_per_trigger: int | None,
+              index_dir: str | None = None, rated: DataFrame | None = None) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "realtime", out_dir)
-    graph_path = graph_path or _neighbour_graph(spark, base_dir, out)
-    ratings, _ = rs.parse_ratings(rs.read_log_stream(spark, log_path or table_path(base_dir, "rating_log"),
-                                                     files_per_trigger))
-    recent = rs.recent_ratings_stream(ratings)
-    rs.run_to_end(recent.writeStream.outputMode("update").foreachBatch(rs.realtime_sink(graph_path, f"{out}/lists")),
-                  ckpt)
-    return out, rs.read_snapshot(spark, f"{out}/lists", "uid long, rank int, mid long, score double")
+    if index_dir is None:
+        index_dir = f"{out}/index"
+        if not committed(spark, f"{index_dir}/similar"):
+            publish_index(spark, base_dir, out)
+    if rated is not None:
+        buckets.upsert(rated.select("uid", "mid").distinct(), f"{out}/seen", ["uid", "mid"], 0, bucket_by=["uid"])
+    ratings, _ = rs.parse_ratings(rs.read_log_stream(spark, log_path or table_path(base_dir, "rating_log"), files_per_trigger))
+    rs.run_to_end(ratings.writeStream.foreachBatch(rs.realtime_sink(index_dir, out, rated is not None)), ckpt)
+    return rs.read_snapshot(spark, f"{out}/lists", rs.LIST_SCHEMA)
 
 
 def realtime_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              log_path: str | None = None, files_per_trigger: int | None = None,
-                             graph_path: str | None = None) -> DataFrame:
+                             index_dir: str | None = None) -> DataFrame:
     """Served lists after the whole log: per user, the rescored neighbours of the newest rating.
 
-    ``graph_path`` may name a published content neighbour graph (as written by the content
-    similarity job); without it the graph is built from the catalog first.
+    ``index_dir`` may name a published similarity index (see :func:`publish_index`); without it the
+    index is built from the catalog first.
     """
-    _, lists = _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, graph_path)
-    return lists.filter(F.col("mid").isNotNull())
+    return _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, index_dir).filter(F.col("mid").isNotNull())
 
 
 def user_list_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      log_path: str | None = None, files_per_trigger: int | None = None,
-                     graph_path: str | None = None) -> DataFrame:
+                     index_dir: str | None = None) -> DataFrame:
     """The served-list table itself, including users whose latest event left an empty list."""
-    _, lists = _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, graph_path)
-    return lists
+    return _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, index_dir)
+
+
+def enrich_stream_recs(spark: SparkSession, base_dir: str, out_dir: str | None = None, log_path: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's streamed recommendation list in order, with the songs' catalog fields for the page."""
+    lists = realtime_recommendations(spark, base_dir, out_dir, log_path, files_per_trigger)
+    return lists.join(read_table(spark, base_dir, "music"), "mid").select("uid", "rank", "mid", "score", "name", "intro", "tag", "pic")
+
+
+def unrated_stream_recs(spark: SparkSession, base_dir: str, out_dir: str | None = None, log_path: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Streamed recommendation lists of songs that the user has rated neither in ``ratings`` nor in the log."""
+    rated = read_table(spark, base_dir, "ratings")
+    return _realtime(spark, base_dir, out_dir, log_path, files_per_trigger, rated=rated).filter(F.col("mid").isNotNull())
+
+
+def _stream_lists_sql(open_songs: str) -> str:
+    """Lists from the whole log at once, candidates being the neighbours ``g`` of the event ``e`` with ``open_songs``."""
+    return f"""
+WITH log AS ({_VALID}), graph AS ({CONTENT_SIMILARITY_SQL}), recent AS ({RECENT_RATINGS_PER_USER_SQL}),
+near AS (SELECT e.uid, g.other_mid AS mid, row_number() OVER (PARTITION BY e.uid ORDER BY round(g.sim, 9) DESC, g.other_mid) AS place
+         FROM recent e JOIN graph g ON g.mid = e.mid WHERE e.rank = 1 AND {open_songs}),
+scored AS (SELECT n.uid, n.mid, round(avg(g.sim * r.score) + log10(greatest(count(*) FILTER (r.score > 3), 1))
+                                      - log10(greatest(count(*) FILTER (r.score <= 3), 1)), 9) AS score
+           FROM near n JOIN recent r ON r.uid = n.uid JOIN graph g ON g.mid = n.mid AND g.other_mid = r.mid WHERE n.place <= 20 GROUP BY ALL)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS INT) AS rank, mid, score FROM scored
+"""
+
+
+ENRICH_STREAM_RECS_SQL = f"SELECT uid, rank, mid, score, name, intro, tag, pic FROM ({_stream_lists_sql('true')}) JOIN music USING (mid)"
+
+UNRATED_STREAM_RECS_SQL = _stream_lists_sql("""
+  NOT EXISTS (FROM ratings s WHERE s.uid = e.uid AND s.mid = g.other_mid)
+  AND NOT EXISTS (FROM log s WHERE s.uid = e.uid AND s.mid = g.other_mid)""")

@@ -7,7 +7,6 @@ previous version while someone may still read it, and no code here removes anyth
 
 from __future__ import annotations
 
-import os
 import re
 import time
 
@@ -16,32 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 _SNAP = re.compile(r"^snapshot=(\d+)$")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it doesn't exist, looked up in the file system that Spark writes to."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a folder has finished."""
+    return "_SUCCESS" in list_names(spark, path)
 
 
 def snapshot_ids(spark: SparkSession, table_dir: str, committed_only: bool = True) -> list[int]:
     """Ids of the snapshots under ``table_dir``, ascending; with ``committed_only`` only those
-    whose write finished (a ``_SUCCESS`` marker exists)."""
-    local = _local(table_dir)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = [n for n in os.listdir(local)
-                 if not committed_only or os.path.exists(os.path.join(local, n, "_SUCCESS"))]
-    else:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(table_dir)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(jpath)
-                 if not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return sorted(int(m.group(1)) for m in map(_SNAP.match, names) if m)
+    whose write finished."""
+    found = [name for name in list_names(spark, table_dir) if _SNAP.match(name)]
+    return sorted(int(_SNAP.match(name)[1]) for name in found if not committed_only or committed(spark, f"{table_dir}/{name}"))
 
 
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition_by: list[str] | None = None,

@@ -1,25 +1,24 @@
 """Rating stream: site log lines → rating payloads → typed ratings → per-user state → served lists.
 
-The log is read with Structured Streaming. Every stateful step keeps bounded state per key:
-one counter per song, one latest event per user, and at most ``RECENT_K`` ratings per user.
-Results depend only on the set of lines seen, never on how they were cut into micro-batches or
-on their arrival order, so late lines need no watermark. Sinks are ``foreachBatch`` writers that
-publish a snapshot named by batch id, so replaying a batch after a failure rewrites the same
-snapshot from the same predecessor and changes nothing.
+The log is read with Structured Streaming. What is known of a song or user is bounded and kept in a
+table in buckets: one counter, one latest event, or the ``RECENT_K`` newest ratings. Every micro-batch
+merges its rows into the buckets they fall in. Results depend only on the set of lines seen, never on how
+they were cut into micro-batches or on their arrival order, so late lines need no watermark. Each change
+is committed under its batch id, so replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadenza.functions.columns import EPOCH_RANGE
-from cadenza.sources.publish import snapshot_ids
+from cadenza.operators.similarity import SIM_DIGITS, nearest_unseen
+from cadenza.sources import buckets
 from cadenza.sources.tables import RATING_LOG
 
 # Marker that starts a rating payload in a log line.
@@ -28,8 +27,6 @@ RATING_MARKER = "MUSIC_RATING_PREFIX:"
 RECENT_K = 20
 # Neighbours of the rated song considered as candidates.
 CANDIDATES = 20
-# A recent rating takes part in rescoring only above this similarity to the candidate.
-MIN_SIM = 0.5
 # Scores above this count as liked.
 LIKE_ABOVE = 3.0
 
@@ -39,6 +36,8 @@ _EDGE_SPACE = r"^\s+|\s+$"
 
 RATING_SCHEMA = "uid long, mid long, score double, ts timestamp"
 RECENT_SCHEMA = "uid long, rank int, mid long, score double, ts timestamp"
+LIST_SCHEMA = "uid long, rank int, mid long, score double"
+SEEN_SCHEMA = "uid long, mid long"
 
 
 def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -139,61 +138,40 @@ def latest_events(ratings: DataFrame) -> DataFrame:
     return best.select("uid", "e.mid", "e.score", "e.ts")
 
 
-def _merge_recent(k: int) -> Callable:
-    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b[["mid", "score", "ts"]] for b in batches]
-        if state.exists:
-            mids, scores, tss = state.get
-            parts.append(pd.DataFrame({"mid": list(mids), "score": list(scores), "ts": pd.to_datetime(list(tss), unit="us", utc=True)}))
-        frame = pd.concat(parts, ignore_index=True)
-        frame["ts"] = pd.to_datetime(frame["ts"], utc=True).astype("datetime64[us, UTC]")
-        frame = frame.drop_duplicates().sort_values(["ts", "mid", "score"], ascending=False).head(k)
-        state.update((frame["mid"].tolist(), frame["score"].tolist(), frame["ts"].astype("int64").tolist()))
-        out = frame.assign(uid=key[0], rank=range(1, len(frame) + 1))
-        yield out[["uid", "rank", "mid", "score", "ts"]]
+def upsert_snapshot(batch: DataFrame, table_dir: str, key: list[str], batch_id: int) -> None:
+    """Replace the rows of every key present in ``batch``, committed as ``batch_id``.
 
-    return merge
+    Only the buckets of these keys are written. A key whose new list is empty arrives as one row with
+    null values; it replaces the old rows and stays as that marker, which readers filter out.
+    """
+    buckets.upsert(batch, table_dir, key, batch_id)
 
 
-def recent_ratings_stream(ratings: DataFrame, k: int = RECENT_K) -> DataFrame:
-    """Streaming form of :func:`recent_ratings`: state is at most ``k`` ratings per user.
+def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The newest state written by :func:`upsert_snapshot`, or an empty frame."""
+    return buckets.read(spark, table_dir, schema)
 
-    Emits, for every user touched by a micro-batch, the user's whole current list.
-    """
-    state_schema = "mids array<long>, scores array<double>, tss array<long>"
-    return ratings.groupBy("uid").applyInPandasWithState(
-        _merge_recent(k), RECENT_SCHEMA, state_schema, "update", GroupStateTimeout.NoTimeout)
 
+def merge_recent(ratings: DataFrame, table_dir: str, batch_id: int, k: int = RECENT_K) -> DataFrame:
+    """Merge new ratings into each user's ``k`` newest and return the lists of the users they touch.
 
-def upsert_snapshot(batch: DataFrame, table_dir: str, key: list[str], batch_id: int) -> None:
-    """Replace the rows of every key present in ``batch`` and write snapshot ``batch_id``.
-
-    The snapshot is built from the newest snapshot older than ``batch_id``, so a replayed batch
-    reproduces the same result. A key whose new list is empty arrives as one row with null
-    values; it replaces the old rows and stays as that marker, which readers filter out.
+    Each part of the batch is cut to ``k`` rows a user before rows move, so a user with any number of new
+    ratings takes no more room than the others.
     """
-    spark = batch.sparkSession
-    prev = _latest_snapshot(spark, table_dir, below=batch_id)
-    target = f"{table_dir}/snapshot={batch_id}"
-    if prev is None:
-        merged = batch
-    else:
-        old = spark.read.parquet(f"{table_dir}/snapshot={prev}")
-        merged = old.join(batch.select(*key).distinct(), key, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(target)
+    users = ratings.select("uid").distinct()
+    old = buckets.read(ratings.sparkSession, table_dir, RECENT_SCHEMA, below=batch_id, like=users, bucket_by=["uid"])
+    known = old.join(users, "uid", "left_semi").select("uid", "mid", "score", "ts")
+    recent = recent_ratings(known.unionByName(ratings.select("uid", "mid", "score", "ts")), k)
+    buckets.upsert(recent, table_dir, ["uid"], batch_id)
+    return recent
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    ids = [i for i in snapshot_ids(spark, table_dir) if below is None or i < below]
-    return max(ids) if ids else None
-
-
-def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`upsert_snapshot`, or an empty frame."""
-    latest = _latest_snapshot(spark, table_dir)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_dir}/snapshot={latest}")
+def merge_seen(ratings: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Add the songs of new ratings to those each user has rated; all rated songs of the users touched."""
+    users = ratings.select("uid").distinct()
+    buckets.upsert(ratings.select("uid", "mid").distinct(), table_dir, ["uid", "mid"], batch_id, bucket_by=["uid"])
+    seen = buckets.read(ratings.sparkSession, table_dir, SEEN_SCHEMA, below=batch_id + 1, like=users, bucket_by=["uid"])
+    return seen.join(users, "uid", "left_semi")
 
 
 def run_to_end(query_builder, checkpoint: str):
@@ -229,50 +207,70 @@ def candidates(events: DataFrame, neighbours: DataFrame, n: int = CANDIDATES) ->
     return events.select("uid", "mid", "ts").join(top, "mid").select("uid", "mid", "ts", "candidate", "sim", "rank")
 
 
-def rescore(cands: DataFrame, recent: DataFrame, neighbours: DataFrame, min_sim: float = MIN_SIM,
+def rescore(cands: DataFrame, recent: DataFrame, members: DataFrame, similar: DataFrame,
             like_above: float = LIKE_ABOVE) -> DataFrame:
-    """Score candidates against the user's recent ratings.
+    """Score candidates against the user's recent ratings: ``(uid, candidate, score)``.
 
-    Over recent ratings ``r`` with ``sim(candidate, r) > min_sim``: ``avg(sim * score) +
-    log10(max(hi, 1)) - log10(max(lo, 1))``, ``hi`` counting scores above ``like_above`` and ``lo``
-    the rest. Candidates with no such rating drop. Result ``(uid, candidate, score)``.
+    Over the recent ratings of other songs that are similar to the candidate: ``avg(sim * score) +
+    log10(max(hi, 1)) - log10(max(lo, 1))``, ``hi`` counting scores above ``like_above`` and ``lo`` the
+    rest. Candidates with no such rating drop. Two songs are as similar as their signatures
+    (:func:`cadenza.operators.similarity.signature_index`).
     """
-    sims = neighbours.select(F.col("mid").alias("candidate"), F.col("other_mid").alias("r_mid"), F.col("sim").alias("s"))
-    r = recent.select("uid", F.col("mid").alias("r_mid"), F.col("score").alias("r_score"))
-    pairs = cands.select("uid", "candidate").distinct().join(r, "uid").join(sims, ["candidate", "r_mid"]).filter(
-        F.col("s") > min_sim)
+    sig = members.select("mid", "sig")
+    c = cands.select("uid", F.col("candidate").alias("mid")).distinct().join(sig, "mid").select("uid", F.col("mid").alias("candidate"), "sig")
+    r = recent.select("uid", "mid", "score").join(sig, "mid").select(
+        "uid", F.col("mid").alias("r_mid"), F.col("score").alias("r_score"), F.col("sig").alias("other_sig"))
+    pairs = c.join(r, "uid").where(F.col("candidate") != F.col("r_mid")).join(similar.select("sig", "other_sig", F.col("sim").alias("s")), ["sig", "other_sig"])
     agg = pairs.groupBy("uid", "candidate").agg(
         F.avg(F.col("s") * F.col("r_score")).alias("base"),
         F.count_if(F.col("r_score") > like_above).alias("hi"),
         F.count_if(F.col("r_score") <= like_above).alias("lo"))
     score = F.col("base") + F.log10(F.greatest("hi", F.lit(1))) - F.log10(F.greatest("lo", F.lit(1)))
-    return agg.select("uid", "candidate", score.alias("score"))
+    return agg.select("uid", "candidate", F.round(score, SIM_DIGITS).alias("score"))
 
 
-def served_lists(users: DataFrame, recent: DataFrame, neighbours: DataFrame) -> DataFrame:
+def served_lists(recent: DataFrame, members: DataFrame, similar: DataFrame, seen: DataFrame | None = None, n: int = CANDIDATES) -> DataFrame:
     """Each user's new list from their newest event: ``(uid, rank, mid, score)``.
 
-    Users whose newest song has no neighbour, or whose candidates all drop, get one row with a
-    null ``mid`` so the upsert still clears their old list.
+    ``recent`` holds the users' newest ratings, rank 1 being the event. Its song's ``n`` nearest neighbours
+    are the candidates; with ``seen``, the ``n`` nearest that the user hasn't rated. Users whose newest song
+    has no neighbour, or whose candidates all drop, get one row with a null ``mid`` so the upsert still
+    clears their old list.
     """
-    trigger = recent.filter(F.col("rank") == 1).select("uid", "mid", "ts")
-    scored = rescore(candidates(trigger, neighbours), recent, neighbours)
+    trigger = recent.filter(F.col("rank") == 1).select("uid", "mid")
+    cands = nearest_unseen(trigger, trigger if seen is None else seen, members, similar, n)
+    scored = rescore(cands, recent, members, similar)
     w = Window.partitionBy("uid").orderBy(F.desc("score"), F.asc("candidate"))
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "uid", "rank", F.col("candidate").alias("mid"), "score")
-    empty = users.select("uid").distinct().join(ranked.select("uid").distinct(), "uid", "left_anti").select(
-        "uid", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("long").alias("mid"),
-        F.lit(None).cast("double").alias("score"))
-    return ranked.unionByName(empty)
+    ranked = scored.select("uid", F.row_number().over(w).cast("int").alias("rank"), F.col("candidate").alias("mid"), "score")
+    return trigger.select("uid").join(ranked, "uid", "left")
+
 
+def realtime_sink(index_dir: str, table_dir: str, unseen_only: bool = False) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer of ratings: rescore every touched user's list and upsert it by user.
 
-def realtime_sink(neighbours_path: str, table_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer: rescore every touched user's list and upsert it by user."""
+    ``index_dir`` holds the tables ``members`` and ``similar``. Below ``table_dir`` lie ``recent`` and
+    ``lists``, and with ``unseen_only`` also ``seen``, the songs that each user has rated. Version 0 of
+    these tables is free for what is known before the stream starts.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        neighbours = spark.read.parquet(neighbours_path)
-        lists = served_lists(batch.select("uid"), batch, neighbours)
-        upsert_snapshot(lists, table_dir, ["uid"], batch_id)
+        members, similar = (spark.read.parquet(f"{index_dir}/{name}") for name in ("members", "similar"))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        recent = merge_recent(batch, f"{table_dir}/recent", batch_id + 1).persist(StorageLevel.MEMORY_AND_DISK)
+        seen = merge_seen(batch, f"{table_dir}/seen", batch_id + 1) if unseen_only else None
+        buckets.upsert(served_lists(recent, members, similar, seen), f"{table_dir}/lists", ["uid"], batch_id + 1)
+        recent.unpersist()
+        batch.unpersist()
+
+    return write
+
+
+def recent_sink(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer of ratings that keeps each user's newest ones."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        merge_recent(batch, table_dir, batch_id)
+        batch.unpersist()
 
     return write
 

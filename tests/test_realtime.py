@@ -19,6 +19,8 @@ CASES = [
     (R.recent_ratings_per_user, R.RECENT_RATINGS_PER_USER_SQL),
     (R.rating_log_forwarding, R.RATING_LOG_FORWARDING_SQL),
     (R.rating_log_replay, R.RATING_LOG_REPLAY_SQL),
+    (R.enrich_stream_recs, R.ENRICH_STREAM_RECS_SQL),
+    (R.unrated_stream_recs, R.UNRATED_STREAM_RECS_SQL),
 ]
 
 
@@ -49,13 +51,13 @@ def test_restart_equals_batch(spark, small_dir, job):
 
 
 def test_rescore_formula(spark):
-    # Candidate 100 against four recent ratings; the pair at similarity 0.5 is excluded.
+    # Candidate 100 against four recent ratings and itself; song 4 isn't similar to it.
     cands = spark.createDataFrame([(1, 9, 100)], "uid long, mid long, candidate long")
-    recent = spark.createDataFrame([(1, 1, 8.0), (1, 2, 6.0), (1, 3, 2.0), (1, 4, 10.0)], "uid long, mid long, score double")
-    graph = spark.createDataFrame([(100, 1, 0.9), (100, 2, 0.7), (100, 3, 0.8), (100, 4, 0.5)],
-                                  "mid long, other_mid long, sim double")
-    row = rs.rescore(cands, recent, graph).first()
-    assert row.score == pytest.approx(13 / 3 + math.log10(2), abs=1e-6)
+    recent = spark.createDataFrame([(1, 1, 8.0), (1, 2, 6.0), (1, 3, 2.0), (1, 4, 10.0), (1, 100, 10.0)], "uid long, mid long, score double")
+    members = spark.createDataFrame([(i, i, 1) for i in (1, 2, 3, 4, 100)], "mid long, sig long, place int")
+    similar = spark.createDataFrame([(100, 1, 0.9, 1), (100, 2, 0.7, 1), (100, 3, 0.8, 1), (100, 100, 1.0, 1)], "sig long, other_sig long, sim double, size long")
+    row = rs.rescore(cands, recent, members, similar).first()
+    assert row.score == pytest.approx(13.0 / 3 + math.log10(2), abs=1e-6)
 
 
 def test_empty_list_replaces_old_one(spark):
