@@ -51,6 +51,32 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "idx
     return pos.join(first, group).withColumn(name, (F.col("_gpos") - F.col("_first")).cast("int")).drop("_gpos", "_first")
 
 
+def carry_forward(rows: DataFrame, events: DataFrame, group: str, at: str, order: str) -> DataFrame:
+    """Backward as-of join: ``rows`` with the last non-null value of every event column at or before them.
+
+    ``events`` has ``group``, ``at``, ``order`` (which event at one place comes later) and value columns.
+    Rows and events are sorted together over ranges, so a large group is spread over many tasks. Each
+    range carries values on by itself; what a group's earlier ranges end with is added from one small row
+    for each range and group.
+    """
+    values = [c for c in events.columns if c not in (group, at, order)]
+    types = {f.name: f.dataType for f in events.schema.fields}
+    place = F.col(at).cast("long").alias("_at")
+    merged = events.select(group, place, F.lit(0).alias("_kind"), F.col(order).cast("int").alias("_order"), *values, F.lit(None).cast(rows.select(F.struct("*").alias("r")).schema["r"].dataType).alias("_item")) \
+        .unionByName(rows.select(group, place, F.lit(1).alias("_kind"), F.lit(0).alias("_order"), *[F.lit(None).cast(types[v]).alias(v) for v in values], F.struct("*").alias("_item")))
+    keys = [group, "_at", "_kind", "_order"]
+    # Persisted so that both passes below see one layout; a lost block is recomputed the same way.
+    ranged = (merged.repartitionByRange(max(rows.sparkSession.sparkContext.defaultParallelism, 1), *keys).sortWithinPartitions(*keys)
+              .withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33)).persist(StorageLevel.MEMORY_AND_DISK))
+    here = Window.partitionBy(group, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.where("_kind = 0").groupBy(group, "_part").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_row"))).alias(v) for v in values])
+    starts = ranged.select(group, "_part").distinct().join(ends, [group, "_part"], "left").select(
+        group, "_part", *[F.last(v, ignorenulls=True).over(before).alias(f"_{v}") for v in values])
+    carried = ranged.select("*", *[F.last(v, ignorenulls=True).over(here).alias(f"_here_{v}") for v in values]).where("_kind = 1")
+    return carried.join(starts, [group, "_part"]).select("_item.*", *[F.coalesce(f"_here_{v}", f"_{v}").alias(v) for v in values])
+
+
 def page(df: DataFrame, order: list[Column], number: int, size: int = 15, name: str = "position") -> DataFrame:
     """Rows ``(number-1)*size+1 … number*size`` of ``order`` with their 1-based position.
 

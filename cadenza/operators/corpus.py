@@ -3,8 +3,9 @@
 Each step is a DataFrame transform keyed by ``piece_id``: validation, quantisation, meter and
 tempo codes, bar assignment, deduplication, splitting, note windows, token sequences and ids,
 and decoding back to ticks. A piece's meter and tempo changes are few, so they travel as small
-per-piece arrays; notes never do: per-note work is row-wise or by joins, and any numbering
-inside a piece uses a distributed rank, so one very large piece is still spread over tasks.
+per-piece arrays; notes never do. What holds at a note is carried forward from the last change over
+ranges of sorted notes, and any numbering inside a piece uses a distributed rank, so one very large
+piece is still spread over tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import encoding as enc
 from cadenza.functions.columns import unit_hash
-from cadenza.functions.ordering import rank_within, with_global_position
+from cadenza.functions.ordering import carry_forward, rank_within, with_global_position
 
 INT31 = 2 ** 31
 # Code of the default tempo, 120 beats per minute.
@@ -101,27 +102,18 @@ def meter_codes(pieces: DataFrame) -> DataFrame:
         "piece_id", F.col("seq").cast("int").alias("seq"), enc.grid("m.tick", "ticks_per_beat").alias("pos"),
         F.col("m.num").alias("num"), F.col("m.den").alias("den"),
         enc.normalised_meter("m.num", "m.den").alias("_norm"))
-    return changes.select("piece_id", "seq", "pos", enc.meter_code_of("_norm", "num", "den").alias("code"), "num", "den")
+    return changes.select("piece_id", "seq", "pos", enc.meter_code_of("_norm", "num", "den").alias("code"), "num", "den",
+                          F.col("_norm.num").alias("reduced_num"), F.col("_norm.den").alias("reduced_den"))
 
 
-def _changes(pieces: DataFrame, kind: str) -> DataFrame:
-    """Per usable piece, its meter or tempo changes sorted by grid position then list order."""
-    codes = meter_codes(pieces) if kind == "meter" else tempo_codes(pieces)
-    if kind == "meter":
-        item = F.struct("pos", "seq", "code", enc.bar_length("num", "den").alias("len"),
-                        F.coalesce((F.col("num") == 4) & (F.col("den") == 4), F.lit(False)).alias("is44"))
-    else:
-        item = F.struct("pos", "seq", "code")
-    return codes.groupBy("piece_id").agg(F.array_sort(F.collect_list(item)).alias(kind + "s"))
-
-
-def bar_segments(pieces: DataFrame) -> DataFrame:
+def bar_segments(pieces: DataFrame, reduced: bool = False) -> DataFrame:
     """``(piece_id, segments)``: bar lines as ``(line, bar, len)`` runs of equal bar length.
 
     A change takes effect at the first bar line at or after it, and a bar's length is set by
     the meter in force at its opening line, so each line depends on all earlier changes. The
     piece's changes are folded in order: the running state is the current line, its index and
-    the length in force there.
+    the length in force there. With ``reduced`` a meter such as 12/4 counts as the shorter one that
+    its code stands for, so that every position fits its field.
     """
     start = F.struct(F.lit(0).cast("long").alias("line"), F.lit(0).cast("long").alias("bar"),
                      F.lit(64).cast("long").alias("len"))
@@ -138,27 +130,50 @@ def bar_segments(pieces: DataFrame) -> DataFrame:
             F.concat(acc["segs"], F.array(seg)))
         return F.struct(seg.alias("cur"), segs.alias("segs"))
 
-    changes = _changes(pieces, "meter")
+    length = enc.bar_length("reduced_num", "reduced_den") if reduced else enc.bar_length("num", "den")
+    changes = meter_codes(pieces).groupBy("piece_id").agg(F.array_sort(F.collect_list(F.struct("pos", "seq", length.alias("len")))).alias("meters"))
     return changes.select("piece_id", F.aggregate("meters", init, step)["segs"].alias("segments"))
 
 
-def locate_bars(notes_with_onset: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add ``bar`` and ``pos`` to notes with an ``onset`` from the piece's bar segments."""
-    seg = F.element_at(F.filter("segments", lambda s: s["line"] <= F.col("onset")), -1)
-    rel = F.col("onset") - seg["line"]
-    bar = F.when(seg["len"] > 0, seg["bar"] + F.floor(rel / seg["len"])).otherwise(seg["bar"])
-    pos = F.when(seg["len"] > 0, F.pmod(rel, seg["len"])).otherwise(rel)
-    joined = notes_with_onset.join(segments, "piece_id", "left").withColumn(
-        "segments", F.coalesce("segments", F.array(F.struct(F.lit(0).cast("long").alias("line"),
-                                                            F.lit(0).cast("long").alias("bar"),
-                                                            F.lit(64).cast("long").alias("len")))))
-    return joined.withColumn("bar", bar.cast("int")).withColumn("pos", pos.cast("int")).drop("segments")
+def _bar_lines(segments: DataFrame) -> DataFrame:
+    """Bar segments as events for :func:`carry_forward`."""
+    return segments.select("piece_id", F.posexplode("segments").alias("seq", "segment")).select(
+        "piece_id", F.col("segment.line").alias("onset"), "seq", "segment")
+
+
+def _meter_events(pieces: DataFrame) -> DataFrame:
+    is44 = F.coalesce((F.col("num") == 4) & (F.col("den") == 4), F.lit(False))
+    return meter_codes(pieces).select("piece_id", F.col("pos").alias("onset"), "seq", F.struct("code", is44.alias("is44")).alias("meter"))
+
+
+def _tempo_events(pieces: DataFrame) -> DataFrame:
+    return tempo_codes(pieces).select("piece_id", F.col("pos").alias("onset"), "seq", F.col("code").alias("tempo"))
+
+
+def _placed(notes: DataFrame) -> DataFrame:
+    """Replace the bar segment in force at each note by its ``bar`` and ``pos``; 4/4 from 0 without one."""
+    line, first, length = (F.coalesce(F.col("segment")[name], F.lit(default)) for name, default in (("line", 0), ("bar", 0), ("len", 64)))
+    within = F.col("onset") - line
+    bar = F.when(length > 0, first + F.floor(F.try_divide(within, length))).otherwise(first)
+    pos = F.when(length > 0, F.try_mod(within, length)).otherwise(within)
+    return notes.withColumn("bar", bar.cast("int")).withColumn("pos", pos.cast("int")).drop("segment")
 
 
 def assign_bars(notes: DataFrame, pieces: DataFrame) -> DataFrame:
     """``(piece_id, onset, bar, pos)`` for every note of a usable piece with onset below 65536."""
     q = onsets(notes, pieces).select("piece_id", "onset")
-    return locate_bars(q, bar_segments(pieces)).select("piece_id", F.col("onset").cast("int").alias("onset"), "bar", "pos")
+    return _placed(carry_forward(q, _bar_lines(bar_segments(pieces)), "piece_id", "onset", "seq")).select(
+        "piece_id", F.col("onset").cast("int").alias("onset"), "bar", "pos")
+
+
+def _with_meter(notes: DataFrame) -> DataFrame:
+    held = F.col("meter")
+    return notes.withColumn("is44", F.when(held.isNull(), F.lit(True)).otherwise(held["is44"])).withColumn(
+        "meter", F.when(held.isNull(), F.lit(9)).otherwise(held["code"]).cast("int"))
+
+
+def _with_tempo(notes: DataFrame) -> DataFrame:
+    return notes.withColumn("tempo", F.coalesce("tempo", F.lit(DEFAULT_TEMPO_CODE)).cast("int"))
 
 
 def meter_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -167,25 +182,20 @@ def meter_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame
     The change in force is the last one at or before the onset, the later list element on
     ties; before any change 4/4 holds.
     """
-    ch = _changes(pieces, "meter")
-    last = F.try_element_at(F.filter("meters", lambda m: m["pos"] <= F.col("onset")), F.lit(-1))
-    return (
-        notes_with_onset.join(ch, "piece_id", "left")
-        .withColumn("meter", F.when(last.isNull(), F.lit(9)).otherwise(last["code"]).cast("int"))
-        .withColumn("is44", F.when(last.isNull(), F.lit(True)).otherwise(last["is44"]))
-        .drop("meters")
-    )
+    return _with_meter(carry_forward(notes_with_onset, _meter_events(pieces), "piece_id", "onset", "seq"))
 
 
 def tempo_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add the tempo code in force at each onset, 120 BPM before any change."""
-    ch = _changes(pieces, "tempo")
-    last = F.try_element_at(F.filter("tempos", lambda t: t["pos"] <= F.col("onset")), F.lit(-1))
-    return (
-        notes_with_onset.join(ch, "piece_id", "left")
-        .withColumn("tempo", F.coalesce(last["code"], F.lit(DEFAULT_TEMPO_CODE)).cast("int"))
-        .drop("tempos")
-    )
+    return _with_tempo(carry_forward(notes_with_onset, _tempo_events(pieces), "piece_id", "onset", "seq"))
+
+
+def unsupported_meters(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``piece_id`` of pieces with an unsupported meter in force anywhere up to their last onset."""
+    last = notes_with_onset.groupBy("piece_id").agg(F.least(F.max("onset"), F.lit(enc.MAX_ONSET - 1)).alias("last"))
+    until = F.lead("pos").over(Window.partitionBy("piece_id").orderBy("pos", "seq"))
+    held = meter_codes(pieces).select("piece_id", "pos", "code", until.alias("until")).where("code is null and (until is null or until > pos)")
+    return held.join(last, "piece_id").where("pos <= last").select("piece_id").distinct()
 
 
 def filter_meter(notes: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -252,20 +262,20 @@ def encode_corpus(pieces: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataF
 
     Returns ``(encoded, status)``. ``encoded`` has ``(piece_id, idx, bar, pos, program, pitch,
     duration, velocity, meter, tempo)`` with ``idx`` numbering a piece's notes in order of all
-    eight fields. A piece whose notes fall under an unsupported meter fails with
-    ``unsupported_meter``; identical notes stay.
+    eight fields. A piece with an unsupported meter in force anywhere up to its last note, be it
+    between two notes, fails with ``unsupported_meter``; identical notes stay.
     """
     # Both frames feed several consumers; persisting them keeps the notes to two scans.
     status = validate_pieces(pieces, notes).persist(StorageLevel.MEMORY_AND_DISK)
     ok_ids = status.filter(F.col("status") == "ok").select("piece_id")
     ok = pieces.join(ok_ids, "piece_id", "left_semi")
-    q = quantise_notes(notes.join(ok_ids, "piece_id", "left_semi"), ok)
-    q = locate_bars(q, bar_segments(ok))
-    q = meter_at_onsets(q, ok)
-    q = tempo_at_onsets(q, ok).persist(StorageLevel.MEMORY_AND_DISK)
-    bad_meter = q.filter(F.col("meter").isNull()).select("piece_id").distinct()
-    enc_rows = q.join(bad_meter, "piece_id", "left_anti").select("piece_id", *enc.FIELDS)
-    encoded = rank_within(enc_rows, "piece_id", [F.asc(f) for f in enc.FIELDS])
+    starts = notes.join(ok.select("piece_id", "ticks_per_beat"), "piece_id").select("piece_id", enc.grid("start_tick", "ticks_per_beat").alias("onset"))
+    bad_meter = unsupported_meters(starts, ok).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = ok.join(bad_meter, "piece_id", "left_anti")
+    q = quantise_notes(notes.join(fit.select("piece_id"), "piece_id", "left_semi"), fit)
+    changes = _bar_lines(bar_segments(fit, reduced=True)).unionByName(_meter_events(fit), True).unionByName(_tempo_events(fit), True)
+    q = _with_tempo(_with_meter(_placed(carry_forward(q, changes, "piece_id", "onset", "seq"))))
+    encoded = rank_within(q.select("piece_id", *enc.FIELDS), "piece_id", [F.asc(f) for f in enc.FIELDS])
     status = status.join(bad_meter.withColumn("_bad", F.lit(True)), "piece_id", "left").select(
         "piece_id", F.when(F.col("_bad"), F.lit("unsupported_meter")).otherwise(F.col("status")).alias("status"),
         "n_notes")
@@ -321,6 +331,14 @@ def token_sequences(windows: DataFrame) -> DataFrame:
     return per.select("piece_id", "window", F.size("notes").alias("n_notes"), text.alias("text"))
 
 
+def piece_tokens(encoded: DataFrame, size: int = WINDOW_SIZE, bar_max: int = BAR_MAX) -> DataFrame:
+    """``(piece_id, text)``: the first ``size`` notes of each piece as words, less those from ``bar_max`` on."""
+    note = F.when(F.col("bar") < bar_max, F.struct("idx", _note_words().alias("w")))
+    per = encoded.where(F.col("idx") < size).groupBy("piece_id").agg(F.array_sort(F.collect_list(note)).alias("notes"))
+    words = F.flatten(F.transform("notes", lambda n: n["w"]))
+    return per.select("piece_id", F.array_join(F.concat(F.array_repeat(F.lit("<s>"), 8), words, F.array_repeat(F.lit("</s>"), 7)), " ").alias("text"))
+
+
 def sequences_to_notes(seqs: DataFrame) -> DataFrame:
     """Inverse of :func:`token_sequences`: ``(piece_id, window, note, fields, error)``.
 
@@ -444,17 +462,16 @@ def decode_corpus(encoded: DataFrame, ticks_per_beat: int = 480) -> tuple[DataFr
 def corpus_report(status: DataFrame) -> DataFrame:
     """``(metric, value)``: files per outcome and two success rates.
 
-    ``success_rate`` leaves unreadable (not MIDI, bad header), blank (no notes), meter-filtered
-    and duplicate files out of its denominator; ``success_rate_all`` divides by all files.
+    ``success_rate`` is the share of encoded files among those that parsed, have notes and were neither
+    filtered by meter nor duplicates; ``success_rate_all`` is their share among all MIDI files.
     """
     counts = status.groupBy("status").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.concat(F.lit("files_"), "status").alias("metric"), "value")
-    excluded = ["not_midi", "bad_header", "no_notes", "meter_filtered", "duplicate"]
-    rates = status.agg(
-        F.try_divide(F.count_if(F.col("status") == "ok"), F.count_if(~F.col("status").isin(*excluded))).alias("success_rate"),
-        F.try_divide(F.count_if(F.col("status") == "ok"), F.count(F.lit(1))).alias("success_rate_all"),
-        F.count(F.lit(1)).cast("double").alias("files"),
-    )
+    excluded = ["not_midi", "bad_header", "bad_time", "bad_meter", "no_notes", "meter_filtered", "duplicate"]
+    ok = F.count_if(F.col("status") == "ok")
+    rates = status.agg(F.try_divide(ok, F.count_if(~F.col("status").isin(*excluded))).alias("success_rate"),
+                       F.try_divide(ok, F.count_if(F.col("status") != "not_midi")).alias("success_rate_all"),
+                       F.count(F.lit(1)).cast("double").alias("files"))
     rates = rates.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
                                             for c in ["files", "success_rate", "success_rate_all"]])).alias("r")).select("r.*")
     return counts.unionByName(rates)

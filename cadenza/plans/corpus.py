@@ -204,14 +204,18 @@ def corpus_encoding(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return read_published(spark, out, "encoded_notes")
 
 
+def _copies(pieces: DataFrame, notes: DataFrame, status: DataFrame) -> DataFrame:
+    """Encoded pieces that repeat an earlier encoded one; failed pieces are no one's original."""
+    encoded = pieces.join(status.where("status = 'ok'").select("piece_id"), "piece_id", "left_semi")
+    return C.dedup_pieces(encoded, notes).where("duplicate").select("piece_id")
+
+
 def corpus_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of file outcomes and the success rate under both denominators."""
     pieces, notes = _inputs(spark, base_dir)
     _, status = C.encode_corpus(pieces, notes)
-    dedup = C.dedup_pieces(pieces, notes).filter("duplicate").select("piece_id", F.lit(True).alias("_dup"))
-    status = status.join(dedup, "piece_id", "left").withColumn(
-        "status", F.when((F.col("status") == "ok") & F.col("_dup"), F.lit("duplicate")).otherwise(F.col("status")))
-    return C.corpus_report(status)
+    copies = _copies(pieces, notes, status).withColumn("_copy", F.lit(True))
+    return C.corpus_report(status.join(copies, "piece_id", "left").withColumn("status", F.when(F.col("_copy"), "duplicate").otherwise(F.col("status"))))
 
 
 def _windows(spark: SparkSession, base_dir: str, size: int = C.WINDOW_SIZE) -> DataFrame:
@@ -245,20 +249,35 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Notes rebuilt in ticks (480 per beat) from the encoded corpus."""
-    encoded, _ = C.encode_corpus(*_inputs(spark, base_dir))
-    notes, _, _ = C.decode_corpus(encoded)
-    return notes
+    """Notes, meter changes and tempo changes in ticks (480 per beat) rebuilt from the encoded corpus.
+
+    ``kind`` tells them apart; columns that a kind doesn't have are null.
+    """
+    out = new_run_dir(spark, "decode")
+    publish(C.encode_corpus(*_inputs(spark, base_dir))[0], out, "encoded_notes")
+    notes, meters, tempos = C.decode_corpus(read_published(spark, out, "encoded_notes"))
+    kinds = {"note": notes.withColumnRenamed("start_tick", "tick"), "meter": meters, "tempo": tempos}
+    note, meter, tempo = (df.withColumn("kind", F.lit(kind)) for kind, df in kinds.items())
+    return note.unionByName(meter, True).unionByName(tempo, True).select(
+        "piece_id", "kind", "tick", "end_tick", "program", "is_drum", "pitch", "velocity", "num", "den", "bpm")
+
+
+def piece_tokens(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every encodable piece as one line of words, also written as text files."""
+    out = out_dir or new_run_dir(spark, "piece-tokens")
+    publish(C.piece_tokens(C.encode_corpus(*_inputs(spark, base_dir))[0]), out, "piece_tokens")
+    rows = read_published(spark, out, "piece_tokens")
+    rows.select("text").write.text(f"{out}/lines")
+    return rows
 
 
 def training_sequences(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Deduplicate, split, window, shift and write token lines and id arrays per split."""
     out = out_dir or new_run_dir(spark, "sequences")
     pieces, notes = _inputs(spark, base_dir)
-    encoded, _ = C.encode_corpus(pieces, notes)
-    keep = C.dedup_pieces(pieces, notes).filter(~F.col("duplicate")).select("piece_id")
+    encoded, status = C.encode_corpus(pieces, notes)
     split = C.split_corpus(pieces, seed)
-    windows = C.shift_bars(C.note_windows(encoded.join(keep, "piece_id", "left_semi"), seed=seed), seed=seed)
+    windows = C.shift_bars(C.note_windows(encoded.join(_copies(pieces, notes, status), "piece_id", "left_anti"), seed=seed), seed=seed)
     seqs = C.token_sequences(windows).withColumn("ids", C.token_id_array("text"))
     rows = seqs.join(split, "piece_id")
     publish(rows.select("split", "piece_id", "window", "n_notes", "text", "ids"), out, "training_sequences",

@@ -95,3 +95,41 @@ def test_defaults_hold_before_a_late_first_change(spark):
     notes = spark.createDataFrame([(1, 0), (1, 200)], "piece_id long, onset int")
     assert [r.is44 for r in C.meter_at_onsets(notes, pieces).orderBy("onset").collect()] == [True, False]
     assert C.tempo_at_onsets(notes, pieces).where("tempo is null").count() == 0
+
+
+def _corpus(spark, pieces, notes):
+    """Pieces of 16 ticks a beat with meters, and notes as ``(piece, start tick)``."""
+    return (spark.createDataFrame([(i, f"{i}.mid", 16, meters, [(40, 60.0)]) for i, meters in pieces], SCHEMAS["pieces"]),
+            spark.createDataFrame([(i, 0, False, t, t + 4, 60, 64) for i, t in notes], SCHEMAS["notes"]))
+
+
+def test_reduced_meters_set_bars_and_unsupported_ones_between_notes_fail(spark):
+    pieces, notes = _corpus(spark, [(1, [(0, 12, 4)]), (2, [(10, 4, 3), (20, 4, 4)]), (3, [(10, 4, 3), (10, 4, 4)]), (4, [(50, 4, 3)])],
+                            [(1, 0), (1, 150), (1, 200), (2, 0), (2, 30), (3, 0), (3, 30), (4, 0), (4, 49)])
+    encoded, status = C.encode_corpus(pieces, notes)
+    # 12/4 counts as 6/4, 96 steps a bar.
+    assert sorted((r.bar, r.pos, r.meter, r.tempo) for r in encoded.where("piece_id = 1").collect()) == [(0, 0, 11, 35), (1, 54, 11, 23), (2, 8, 11, 23)]
+    assert {r.piece_id: r.status for r in status.collect()} == {1: "ok", 2: "unsupported_meter", 3: "ok", 4: "ok"}
+    text = {r.piece_id: r.text for r in C.piece_tokens(encoded, size=2, bar_max=1).collect()}
+    assert text[1] == "<s> " * 8 + "<0-0> <1-0> <2-0> <3-60> <4-4> <5-16> <6-11> <7-35>" + " </s>" * 7 and set(text) == {1, 3, 4}
+
+
+def test_codes_fit_their_fields_and_decoding_gives_the_same_notes(spark, small_dir, tmp_path):
+    C.encode_corpus(*P._inputs(spark, small_dir))[0].write.parquet(str(tmp_path / "a"))
+    encoded = spark.read.parquet(str(tmp_path / "a"))
+    for name, size in zip(enc.FIELDS[1:], enc.FIELD_SIZES[1:]):
+        assert encoded.where((F.col(name) < 0) | (F.col(name) >= size)).count() == 0, name
+    kinds = {r.kind: r["count"] for r in P.decode_corpus(spark, small_dir).groupBy("kind").count().collect()}
+    assert kinds["note"] == encoded.count() and kinds["meter"] and kinds["tempo"]
+
+
+def test_report_and_copies_by_hand(spark, tmp_path):
+    # Piece 1 fails, so its twin 2 is no copy; 3 is one of 2.
+    pieces, notes = _corpus(spark, [(1, [(0, 4, 3)]), (2, []), (3, []), (4, [(-1, 4, 4)]), (5, [])], [(i, t) for i in (1, 2, 3, 4) for t in (0, 16, 40)])
+    pieces = pieces.unionByName(pieces.where("piece_id = 5").withColumn("piece_id", F.lit(6).cast("long")).withColumn("path", F.lit("6.txt")))
+    pieces.write.parquet(str(tmp_path / "pieces.parquet"))
+    notes.write.parquet(str(tmp_path / "notes.parquet"))
+    report = {r.metric: r.value for r in P.corpus_report(spark, str(tmp_path)).collect()}
+    assert report == {"files": 6, "files_ok": 1, "files_unsupported_meter": 1, "files_duplicate": 1, "files_bad_meter": 1, "files_no_notes": 1,
+                      "files_not_midi": 1, "success_rate": 0.5, "success_rate_all": 0.2}
+    assert {r.piece_id for r in P.training_sequences(spark, str(tmp_path)).collect()} == {2}
