@@ -199,7 +199,7 @@ def phrase_pair_notes(rows: DataFrame, chords: DataFrame, task: str = "next") ->
 
     ``rows(line_no, cells, label)`` hold 2 phrases x 4 features x 128 steps at index
     ``(4 * phrase + feature) * 128 + step``; ``chords(chord_id, classes)`` maps a chord to pitch
-    classes, all twelve when ``classes`` is null. A note starts on state 3 (or state 2 on step 0)
+    classes, all twelve when ``classes`` is null, for all lines or, with a column ``line_no``, for each. A note starts on state 3 (or state 2 on step 0)
     when its chord is known and lasts through the following steps in state 1 or 2. A step is two
     grid positions; meter 4/4 and 120 BPM. For ``next`` the second phrase is shifted by the number
     of steps with a positive chord in the first; for ``acc`` both overlap and the second phrase
@@ -222,7 +222,7 @@ def phrase_pair_notes(rows: DataFrame, chords: DataFrame, task: str = "next") ->
         F.min(F.when(~F.col("state").isin(OFF, HOLD), F.col("step"))).over(w.rowsBetween(1, Window.unboundedFollowing)),
         F.lit(PHRASE_STEPS)))
     starts = ends.filter((F.col("state") == ON) | ((F.col("state") == HOLD) & (F.col("step") == 0)))
-    known = starts.join(chords, starts["chord"] == chords["chord_id"])
+    known = starts.withColumnRenamed("chord", "chord_id").join(chords, [c for c in chords.columns if c != "classes"])
     classes = F.coalesce("classes", F.sequence(F.lit(0), F.lit(11)))
     offset = F.when(F.col("phrase") == 1, F.col("shift") if task == "next" else F.lit(0)).otherwise(F.lit(0))
     program = F.when((F.col("phrase") == 1) & F.lit(task == "acc"), F.lit(ACC_PROGRAM)).otherwise(F.lit(LEAD_PROGRAM))

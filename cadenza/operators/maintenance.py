@@ -77,6 +77,14 @@ def insert_rows(table: DataFrame, new: DataFrame, id_col: str, unique: list[str]
     return after, rejects
 
 
+def add_rows(table: DataFrame, new: DataFrame, id_col: str, order: list[str], defaults: dict[str, object] | None = None) -> DataFrame:
+    """Insert all ``new`` rows with ids ``max(id) + 1, …`` in ``order``; a null takes its column's default."""
+    max_id = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
+    numbered = with_global_position(new, [F.asc(c) for c in order], "_n").crossJoin(F.broadcast(max_id)).withColumn(
+        id_col, (F.col("_max") + F.col("_n")).cast("long"))
+    return table.unionByName(numbered.fillna(defaults or {}).select(*table.columns))
+
+
 def patch_rows(table: DataFrame, changes: DataFrame, key: str, order: str) -> DataFrame:
     """Overwrite only the non-null fields of changes; per key and field the latest change wins.
 

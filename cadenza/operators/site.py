@@ -265,6 +265,54 @@ def route_targets(events: DataFrame, type_col: str = "type") -> DataFrame:
     return events.withColumn("song_id", song).withColumn("song_list_id", playlist)
 
 
+def favourite_songs(collect: DataFrame, song: DataFrame) -> DataFrame:
+    """Saved songs with their details, one row per save; playlists and unknown songs drop."""
+    details = song.select(F.col("id").alias("song_id"), "name", "introduction", "pic", "lyric", "url")
+    return collect.select("id", "user_id", "song_id").join(details, "song_id").select(
+        "id", "user_id", "song_id", "name", "introduction", "pic", "lyric", "url")
+
+
+def comments_with_authors(comment: DataFrame, consumer: DataFrame) -> DataFrame:
+    """Every comment with its author's name and picture, both null for an unknown author."""
+    authors = consumer.select(F.col("id").alias("user_id"), "username", "avator")
+    return comment.join(authors, "user_id", "left").select(
+        "id", "user_id", "username", "avator", "type", "song_id", "song_list_id", "content", "create_time", "up")
+
+
+def submitted_comments(new: DataFrame) -> DataFrame:
+    """Comments as the site stores them: content without blanks and control characters at its ends, and
+    only the target that fits the type."""
+    trimmed = F.regexp_replace("content", r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return route_targets(new.withColumn("content", trimmed))
+
+
+def dangling_rows(tables: dict[str, DataFrame], references: dict[str, str]) -> DataFrame:
+    """``(reference, value)`` for every row whose reference, such as ``ratings.uid``, is no id of its target."""
+    found = None
+    for source, target in references.items():
+        (table, column), (other, key) = source.split("."), target.split(".")
+        ids = tables[other].select(F.col(key).alias("value"))
+        part = tables[table].select(F.col(column).alias("value")).where("value is not null").join(ids, "value", "left_anti")
+        part = part.select(F.lit(source).alias("reference"), "value")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def dangling_counts(tables: dict[str, DataFrame], references: dict[str, str], dangling: DataFrame) -> DataFrame:
+    """``(reference, total, dangling, missing_ids)`` for every reference, also where nothing dangles."""
+    totals = None
+    for source in references:
+        table, column = source.split(".")
+        part = tables[table].agg(F.count(column).alias("total")).select(F.lit(source).alias("reference"), "total")
+        totals = part if totals is None else totals.unionByName(part)
+    # Values first, so that one very common missing id is counted before rows meet.
+    counts = dangling.groupBy("reference", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("reference").agg(
+        F.sum("n").alias("dangling"), F.count(F.lit(1)).alias("missing_ids"))
+    zero = F.lit(0).cast("long")
+    return totals.join(counts, "reference", "left").select(
+        "reference", "total", F.coalesce("dangling", zero).alias("dangling"), F.coalesce("missing_ids", zero).alias("missing_ids"))
+
+
 def song_rating_lookup(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """For ``(uid, mid)`` pairs: the song's mean score (0 when unrated) and the user's own score,
     the earliest of repeated ratings, null when the user never rated the song."""

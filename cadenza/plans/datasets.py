@@ -67,7 +67,7 @@ def sample_longest_windows(spark: SparkSession, base_dir: str, seed: int = 0) ->
     return draws.join(seqs.select("piece_id", "window", "text"), ["piece_id", "window"])
 
 
-def fold_datasets(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+def _fold_rows(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Per fold: train rows (all draws of the other folds) and test rows (first draw of its own)."""
     seqs = _sequences(spark, base_dir, seed)
     folds = D.stratified_folds(_labelled(spark, base_dir), seed=seed)
@@ -76,13 +76,16 @@ def fold_datasets(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFram
         folds.select("piece_id", "stratum"), "piece_id")
 
 
-def genre_dataset_build(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+def fold_datasets(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Write per-fold train and test sets laid out by fold and split; return the row counts."""
     out = out_dir or new_run_dir(spark, "genre-datasets")
-    rows = fold_datasets(spark, base_dir, seed)
-    publish(rows, out, "genre_folds", partition_by=["fold", "split"])
-    written = read_published(spark, out, "genre_folds")
-    return written.groupBy("fold", "split").agg(F.count(F.lit(1)).alias("n"))
+    publish(_fold_rows(spark, base_dir, seed), out, "genre_folds", partition_by=["fold", "split"])
+    return read_published(spark, out, "genre_folds").groupBy("fold", "split").agg(F.count(F.lit(1)).alias("n"))
+
+
+def genre_dataset_build(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """The whole way from pieces and labels to written fold datasets; returns their row counts."""
+    return fold_datasets(spark, base_dir, out_dir, seed)
 
 
 def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,3 +114,17 @@ def fit_length(spark: SparkSession, base_dir: str, length: int = D.SEQ_LEN) -> D
     """Every training window's id sequence truncated or right-padded to 8,192 ids."""
     ids = C.token_ids(_sequences(spark, base_dir))
     return ids.select("piece_id", "window", D.fit_length("ids", length).alias("ids"))
+
+
+def phrase_pair_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The notes of all phrase pairs, for the next-phrase and the accompaniment task."""
+    lines = read_table(spark, base_dir, "phrase_pairs")
+    chords = lines.select("line_no", F.inline("chords"))
+    tasks = [D.phrase_pair_notes(lines.where(F.col("task") == task), chords, task).withColumn("task", F.lit(task)) for task in ("next", "acc")]
+    return tasks[0].unionByName(tasks[1])
+
+
+def sample_line_pairs(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Disjoint train and test sets of ``n`` pairs of lines that share their first phrase."""
+    lines = read_table(spark, base_dir, "phrase_pairs").select("line_no", "task", "label", "cells")
+    return D.sample_line_pairs(lines, n).select("split", "line_no", "task", "label", "cells")

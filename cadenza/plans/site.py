@@ -236,3 +236,60 @@ SELECT id, username, phone_num, email,
               lambda x: x IS NOT NULL) AS errors
 FROM c
 """
+
+
+def favourite_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The songs that each user has saved, with their details, for the personal page."""
+    return site.favourite_songs(read_table(spark, base_dir, "collect"), read_table(spark, base_dir, "song"))
+
+
+FAVOURITE_SONGS_SQL = """
+SELECT c.id, c.user_id, c.song_id, s.name, s.introduction, s.pic, s.lyric, s.url FROM collect c JOIN song s ON s.id = c.song_id
+"""
+
+
+def comments_with_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments with their authors, for the comment sections."""
+    return site.comments_with_authors(read_table(spark, base_dir, "comment"), read_table(spark, base_dir, "consumer"))
+
+
+COMMENTS_WITH_AUTHORS_SQL = """
+SELECT c.id, user_id, username, avator, type, song_id, song_list_id, content, c.create_time, up
+FROM comment c LEFT JOIN consumer u ON u.id = c.user_id
+"""
+
+
+def apply_likes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New likes added to the comments' like counts, as a new snapshot of the comments."""
+    out = out_dir or new_run_dir(spark, "apply-likes")
+    publish(site.apply_likes(read_table(spark, base_dir, "comment"), read_table(spark, base_dir, "likes")), out, "comment")
+    return read_published(spark, out, "comment")
+
+
+APPLY_LIKES_SQL = """
+SELECT id, user_id, song_id, song_list_id, content, create_time, type, up + (SELECT count(*) FROM likes l WHERE l.comment_id = c.id) AS up
+FROM comment c
+"""
+
+# Every reference between the tables and the id that it must point at.
+REFERENCES = {
+    "ratings.uid": "consumer.id", "rank_list.consumer_id": "consumer.id", "collect.user_id": "consumer.id",
+    "comment.user_id": "consumer.id", "likes.user_id": "consumer.id", "ratings.mid": "music.mid", "music.mid": "song.id",
+    "list_song.song_id": "song.id", "collect.song_id": "song.id", "comment.song_id": "song.id",
+    "list_song.song_list_id": "song_list.id", "rank_list.song_list_id": "song_list.id",
+    "collect.song_list_id": "song_list.id", "comment.song_list_id": "song_list.id", "likes.comment_id": "comment.id",
+}
+
+
+def dangling_references(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """References that point at no row, counted; the values themselves go to a quarantine table."""
+    out = out_dir or new_run_dir(spark, "dangling")
+    tables = {name: read_table(spark, base_dir, name) for name in {r.split(".")[0] for pair in REFERENCES.items() for r in pair}}
+    publish(site.dangling_rows(tables, REFERENCES), out, "quarantine", partition_by=["reference"])
+    return site.dangling_counts(tables, REFERENCES, read_published(spark, out, "quarantine"))
+
+
+DANGLING_REFERENCES_SQL = " UNION ALL ".join(f"""
+SELECT '{source}' AS reference, count(v) AS total, count(v) FILTER (lost) AS dangling, count(DISTINCT v) FILTER (lost) AS missing_ids
+FROM (SELECT {source.split('.')[1]} AS v, v NOT IN (SELECT {target.split('.')[1]} FROM {target.split('.')[0]}) AS lost FROM {source.split('.')[0]})
+""" for source, target in REFERENCES.items())

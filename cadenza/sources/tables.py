@@ -41,6 +41,16 @@ PIECE_LABELS = _schema(("subset", _S), ("file_id", _S), ("labels", T.ArrayType(_
 PREDICTIONS = _schema(
     ("row_no", _L), ("task", _S), ("fold", _I), ("id", _L), ("label", _S), ("y", _I), ("p", _D),
 )
+COLLECT = _schema(("id", _L), ("user_id", _L), ("type", T.ByteType()), ("song_id", _L), ("song_list_id", _L), ("create_time", _TS))
+COMMENT = _schema(
+    ("id", _L), ("user_id", _L), ("song_id", _L), ("song_list_id", _L), ("content", _S), ("create_time", _TS),
+    ("type", T.ByteType()), ("up", _L),
+)
+LIKES = _schema(("id", _L), ("comment_id", _L), ("user_id", _L), ("create_time", _TS))
+PHRASE_PAIRS = _schema(
+    ("line_no", _L), ("task", _S), ("split", _S), ("cells", T.ArrayType(_L)),
+    ("chords", T.ArrayType(_schema(("chord_id", _L), ("classes", T.ArrayType(_I))))), ("label", _I),
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "music": MUSIC,
@@ -55,6 +65,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "notes": NOTES,
     "piece_labels": PIECE_LABELS,
     "predictions": PREDICTIONS,
+    "collect": COLLECT,
+    "comment": COMMENT,
+    "likes": LIKES,
+    "phrase_pairs": PHRASE_PAIRS,
 }
 
 

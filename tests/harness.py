@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "music", "ratings", "rating_log", "consumer", "song", "song_list", "list_song", "rank_list",
-    "pieces", "notes", "piece_labels", "predictions",
+    "pieces", "notes", "piece_labels", "predictions", "collect", "comment", "likes", "phrase_pairs",
 ]
 
 

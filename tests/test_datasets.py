@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import corpus as C
 from cadenza.operators import datasets as D
 from cadenza.plans import datasets as P
+from cadenza.sources.tables import read_table
 from harness import assert_same
 
 CASES = [(P.attach_labels, P.ATTACH_LABELS_SQL), (P.multi_hot_labels, P.MULTI_HOT_LABELS_SQL)]
@@ -95,3 +96,22 @@ def test_event_sequences_spread_a_long_piece_and_keep_all_notes(spark):
             bars += [x - offs[0] + r.part * C.BAR_MAX for x in r.ids[8:-8] if offs[0] <= x < offs[1]]
         assert pitches == [i % 100 for i in range(3000)]
         assert sorted(set(bars)) == list(range(600))
+
+
+def test_phrase_pairs_give_notes_of_every_line_with_a_known_chord(spark, small_dir):
+    lines = read_table(spark, small_dir, "phrase_pairs").collect()
+    started = {r.line_no for r in lines for phrase in (0, 1) for step in range(128)
+               if r.cells[phrase * 512 + step] in {c.chord_id for c in r.chords} and (r.cells[phrase * 512 + 384 + step] == 3 or step == 0 and r.cells[phrase * 512 + 384] == 2)}
+    assert {r.line_no for r in P.phrase_pair_notes(spark, small_dir).select("line_no").distinct().collect()} == started
+    pairs = P.sample_line_pairs(spark, small_dir).groupBy("split").count().collect()
+    assert {r.split: r["count"] for r in pairs} == {"train": 20, "test": 20}
+
+
+def test_fold_sets_are_counted(spark, small_dir):
+    folds = {}
+    for r in P.stratified_folds(spark, small_dir).collect():
+        folds[r.fold] = folds.get(r.fold, 0) + 1
+    counts = {(r.fold, r.split): r.n for r in P.fold_datasets(spark, small_dir).collect()}
+    assert counts and all(n <= folds[fold] for (fold, split), n in counts.items() if split == "test")
+    tested = sum(n for (_, split), n in counts.items() if split == "test")
+    assert all(counts[fold, "train"] == 4 * (tested - counts.get((fold, "test"), 0)) for fold, split in counts if split == "train")

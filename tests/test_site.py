@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.operators import site
+from cadenza.operators import maintenance, site
 from cadenza.plans import site as S
 from harness import assert_same
 
@@ -23,6 +23,10 @@ CASES = [
     (S.style_histogram, S.STYLE_HISTOGRAM_SQL),
     (S.admin_dashboard, S.ADMIN_DASHBOARD_SQL),
     (S.user_profile_cleanup, S.USER_PROFILE_CLEANUP_SQL),
+    (S.favourite_songs, S.FAVOURITE_SONGS_SQL),
+    (S.comments_with_authors, S.COMMENTS_WITH_AUTHORS_SQL),
+    (S.apply_likes, S.APPLY_LIKES_SQL),
+    (S.dangling_references, S.DANGLING_REFERENCES_SQL),
 ]
 
 
@@ -83,3 +87,13 @@ def test_an_empty_request_matches_every_name(spark):
     song = spark.createDataFrame([(4, "b"), (2, "A"), (1, None)], "id long, name string")
     requests = spark.createDataFrame([("",), ("B",), ("x",)], "request string")
     assert {r.request: r.song_id for r in site.resolve_songs(requests, song).collect()} == {"": 2, "B": 4, "x": None}
+
+
+def test_submitted_comments_are_stored_with_defaults_and_their_own_target(spark):
+    schema = "id long, song_id long, song_list_id long, content string, type int, up long"
+    # Comments made up for the test.
+    table = spark.createDataFrame([(7, 1, None, " old ", 0, 3)], schema)
+    new = spark.createDataFrame([(1, 5, 5, " \x01a b\t", 0, None), (2, 5, 5, " ", 1, 4), (3, 5, 5, None, 2, None)], schema)
+    got = maintenance.add_rows(table, site.submitted_comments(new), "id", ["id"], {"up": 0})
+    assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[0]) == [
+        (7, 1, None, " old ", 0, 3), (8, 5, None, "a b", 0, 0), (9, None, 5, "", 1, 4), (10, None, None, None, 2, 0)]
