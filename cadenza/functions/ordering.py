@@ -77,6 +77,23 @@ def carry_forward(rows: DataFrame, events: DataFrame, group: str, at: str, order
     return carried.join(starts, [group, "_part"]).select("_item.*", *[F.coalesce(f"_here_{v}", f"_{v}").alias(v) for v in values])
 
 
+def sum_before(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``keys`` with a smaller ``order``.
+
+    Rows are summed within ranges of the sorted table, and each range starts from the totals of the
+    earlier ones, so one large key uses many tasks. ``order`` must differ within the keys.
+    """
+    key = F.struct(*keys)
+    ranged = (df.repartitionByRange(max(df.sparkSession.sparkContext.defaultParallelism, 1), *keys, order)
+              .sortWithinPartitions(*keys, order).withColumn("_key", key)
+              .withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33)).persist(StorageLevel.MEMORY_AND_DISK))
+    earlier = F.sum("_total").over(Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ranged.groupBy("_key", "_part").agg(F.sum(value).alias("_total")).select("_key", "_part", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    here = F.sum(value).over(Window.partitionBy("_key", "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1))
+    summed = ranged.withColumn(name, F.coalesce(here, F.lit(0))).join(offsets, ["_key", "_part"])
+    return summed.withColumn(name, F.col(name) + F.col("_earlier")).drop("_key", "_row", "_part", "_earlier")
+
+
 def page(df: DataFrame, order: list[Column], number: int, size: int = 15, name: str = "position") -> DataFrame:
     """Rows ``(number-1)*size+1 … number*size`` of ``order`` with their 1-based position.
 

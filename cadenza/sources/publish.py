@@ -23,6 +23,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, in the file system that Spark reads."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(file) and fs.getFileStatus(file).isFile()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether the write of a folder has finished."""
     return "_SUCCESS" in list_names(spark, path)

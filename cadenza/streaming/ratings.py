@@ -9,7 +9,6 @@ is committed under its batch id, so replaying a batch after a failure changes no
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.columns import EPOCH_RANGE
 from cadenza.operators.similarity import SIM_DIGITS, nearest_unseen
 from cadenza.sources import buckets
+from cadenza.sources.publish import is_file
 from cadenza.sources.tables import RATING_LOG
 
 # Marker that starts a rating payload in a log line.
@@ -45,11 +45,11 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     reader = spark.readStream.schema(RATING_LOG)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    if not any(sign in path for sign in "*?[{") and is_file(spark, path):
         # A single file is given as a one-file glob so the source lists it like a folder.
-        folder, name = os.path.split(path)
+        folder, _, name = path.rpartition("/")
         reader = reader.option("basePath", folder)
-        path = os.path.join(folder, f"[{name[0]}]{name[1:]}")
+        path = f"{folder}/[{name[0]}]{name[1:]}"
     return reader.parquet(path)
 
 

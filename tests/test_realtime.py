@@ -112,3 +112,8 @@ def test_times_outside_the_calendar_are_rejected(spark):
     # Made-up payloads: seconds, then the same time in microseconds.
     rows = spark.createDataFrame([("1|2|8|1700000000",), ("1|2|8|1700000000000000",)], "payload string")
     assert sorted((len(r.payload), r.valid, r.ts is None) for r in rs.parse_payloads(rows).collect()) == [(16, True, False), (22, False, True)]
+
+
+def test_a_single_file_in_any_file_system_is_streamed(spark, small_dir):
+    counts = R.rating_stream_counts(spark, small_dir, log_path=f"file://{small_dir}/rating_log.parquet")
+    assert rows_of_spark(counts) == rows_of_spark(R.rating_stream_counts(spark, small_dir))
