@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadenza.functions import encoding as enc
 from cadenza.functions.columns import unit_hash
 from cadenza.functions.ordering import carry_forward, rank_within, with_global_position
+from cadenza.session import checkpoint_root
 
 INT31 = 2 ** 31
 # Code of the default tempo, 120 beats per minute.
@@ -106,8 +107,8 @@ def meter_codes(pieces: DataFrame) -> DataFrame:
                           F.col("_norm.num").alias("reduced_num"), F.col("_norm.den").alias("reduced_den"))
 
 
-def bar_segments(pieces: DataFrame, reduced: bool = False) -> DataFrame:
-    """``(piece_id, segments)``: bar lines as ``(line, bar, len)`` runs of equal bar length.
+def bar_segments(meters: DataFrame, reduced: bool = False) -> DataFrame:
+    """``(piece_id, segments)``: bar lines as ``(line, bar, len)`` runs of equal bar length, from coded meters.
 
     A change takes effect at the first bar line at or after it, and a bar's length is set by
     the meter in force at its opening line, so each line depends on all earlier changes. The
@@ -131,7 +132,7 @@ def bar_segments(pieces: DataFrame, reduced: bool = False) -> DataFrame:
         return F.struct(seg.alias("cur"), segs.alias("segs"))
 
     length = enc.bar_length("reduced_num", "reduced_den") if reduced else enc.bar_length("num", "den")
-    changes = meter_codes(pieces).groupBy("piece_id").agg(F.array_sort(F.collect_list(F.struct("pos", "seq", length.alias("len")))).alias("meters"))
+    changes = meters.groupBy("piece_id").agg(F.array_sort(F.collect_list(F.struct("pos", "seq", length.alias("len")))).alias("meters"))
     return changes.select("piece_id", F.aggregate("meters", init, step)["segs"].alias("segments"))
 
 
@@ -141,9 +142,9 @@ def _bar_lines(segments: DataFrame) -> DataFrame:
         "piece_id", F.col("segment.line").alias("onset"), "seq", "segment")
 
 
-def _meter_events(pieces: DataFrame) -> DataFrame:
+def _meter_events(meters: DataFrame) -> DataFrame:
     is44 = F.coalesce((F.col("num") == 4) & (F.col("den") == 4), F.lit(False))
-    return meter_codes(pieces).select("piece_id", F.col("pos").alias("onset"), "seq", F.struct("code", is44.alias("is44")).alias("meter"))
+    return meters.select("piece_id", F.col("pos").alias("onset"), "seq", F.struct("code", is44.alias("is44")).alias("meter"))
 
 
 def _tempo_events(pieces: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def _placed(notes: DataFrame) -> DataFrame:
 def assign_bars(notes: DataFrame, pieces: DataFrame) -> DataFrame:
     """``(piece_id, onset, bar, pos)`` for every note of a usable piece with onset below 65536."""
     q = onsets(notes, pieces).select("piece_id", "onset")
-    return _placed(carry_forward(q, _bar_lines(bar_segments(pieces)), "piece_id", "onset", "seq")).select(
+    return _placed(carry_forward(q, _bar_lines(bar_segments(meter_codes(pieces))), "piece_id", "onset", "seq")).select(
         "piece_id", F.col("onset").cast("int").alias("onset"), "bar", "pos")
 
 
@@ -182,7 +183,7 @@ def meter_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame
     The change in force is the last one at or before the onset, the later list element on
     ties; before any change 4/4 holds.
     """
-    return _with_meter(carry_forward(notes_with_onset, _meter_events(pieces), "piece_id", "onset", "seq"))
+    return _with_meter(carry_forward(notes_with_onset, _meter_events(meter_codes(pieces)), "piece_id", "onset", "seq"))
 
 
 def tempo_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -190,11 +191,11 @@ def tempo_at_onsets(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame
     return _with_tempo(carry_forward(notes_with_onset, _tempo_events(pieces), "piece_id", "onset", "seq"))
 
 
-def unsupported_meters(notes_with_onset: DataFrame, pieces: DataFrame) -> DataFrame:
+def unsupported_meters(notes_with_onset: DataFrame, meters: DataFrame) -> DataFrame:
     """``piece_id`` of pieces with an unsupported meter in force anywhere up to their last onset."""
     last = notes_with_onset.groupBy("piece_id").agg(F.least(F.max("onset"), F.lit(enc.MAX_ONSET - 1)).alias("last"))
     until = F.lead("pos").over(Window.partitionBy("piece_id").orderBy("pos", "seq"))
-    held = meter_codes(pieces).select("piece_id", "pos", "code", until.alias("until")).where("code is null and (until is null or until > pos)")
+    held = meters.select("piece_id", "pos", "code", until.alias("until")).where("code is null and (until is null or until > pos)")
     return held.join(last, "piece_id").where("pos <= last").select("piece_id").distinct()
 
 
@@ -265,15 +266,19 @@ def encode_corpus(pieces: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataF
     eight fields. A piece with an unsupported meter in force anywhere up to its last note, be it
     between two notes, fails with ``unsupported_meter``; identical notes stay.
     """
-    # Both frames feed several consumers; persisting them keeps the notes to two scans.
+    # The few changes are written first: the expressions that reduce meters and fold bars are large, and
+    # every plan that held them would be slow to optimise.
+    checkpoint_root(pieces.sparkSession)
+    meters = meter_codes(pieces).checkpoint()
+    changes = (_bar_lines(bar_segments(meters, reduced=True)).unionByName(_meter_events(meters), True)
+               .unionByName(_tempo_events(pieces), True).checkpoint())
+    # Read by several consumers; persisting it keeps the notes to few scans.
     status = validate_pieces(pieces, notes).persist(StorageLevel.MEMORY_AND_DISK)
-    ok_ids = status.filter(F.col("status") == "ok").select("piece_id")
-    ok = pieces.join(ok_ids, "piece_id", "left_semi")
+    ok = pieces.join(status.where("status = 'ok'").select("piece_id"), "piece_id", "left_semi")
     starts = notes.join(ok.select("piece_id", "ticks_per_beat"), "piece_id").select("piece_id", enc.grid("start_tick", "ticks_per_beat").alias("onset"))
-    bad_meter = unsupported_meters(starts, ok).persist(StorageLevel.MEMORY_AND_DISK)
+    bad_meter = unsupported_meters(starts, meters).persist(StorageLevel.MEMORY_AND_DISK)
     fit = ok.join(bad_meter, "piece_id", "left_anti")
-    q = quantise_notes(notes.join(fit.select("piece_id"), "piece_id", "left_semi"), fit)
-    changes = _bar_lines(bar_segments(fit, reduced=True)).unionByName(_meter_events(fit), True).unionByName(_tempo_events(fit), True)
+    q = quantise_notes(notes, fit)
     q = _with_tempo(_with_meter(_placed(carry_forward(q, changes, "piece_id", "onset", "seq"))))
     encoded = rank_within(q.select("piece_id", *enc.FIELDS), "piece_id", [F.asc(f) for f in enc.FIELDS])
     status = status.join(bad_meter.withColumn("_bad", F.lit(True)), "piece_id", "left").select(
