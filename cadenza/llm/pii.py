@@ -58,7 +58,7 @@ def _ip(text, at, end, free):
     match = _IP.match(text, at)
     if not match:
         return at, at, False, _RUN.match(text, at).end()
-    return at, match.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.groups()), match.end()
+    return at, match.end(), all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in match.groups())), match.end()
 
 
 def _card(text, at, end, free):

@@ -83,3 +83,10 @@ def test_license_alignment_and_coverage(spark):
         assert [n for n, *_ in find_licenses(text, TEMPLATES, 0.8)] == [name]
     rows = spark.createDataFrame([(1, None), (2, "Released under the MIT License."), (2, "Released under the MIT License.")], "doc_id long, text string")
     assert sorted(r.n for r in with_licenses(rows).select(F.size("notices").alias("n")).collect()) == [0, 1, 1]
+
+
+def test_address_parts_with_any_number_of_zeros():
+    # Longer than the numbers that Python converts from text.
+    zeros = "0" * 5000
+    assert find_personal_data(f"{zeros}1.2.3.4")[0] == ("ip", 0, 5007)
+    assert [s for s in find_personal_data(f"1.{zeros}.3.{zeros}256") if s[0] == "ip"] == []
