@@ -64,14 +64,22 @@ def test_scores_of_odd_rows_and_without_labels(spark, scores):
 
 
 def test_nearest_examples_equal_all_cosines():
-    draw = np.random.default_rng(6)
-    examples = [(i, i % 2, {int(t): int(draw.integers(1, 4)) for t in draw.integers(0, 30, draw.integers(0, 6))}) for i in range(500)]
-    index = ExampleIndex([f"t{i}" for i in range(30)], draw.uniform(1, 5, 30), examples, block=8)
-    for _, _, counts in examples[:100]:
-        at, cosines = index.nearest(counts, 7)
-        every = sorted((float(index.vector(counts) @ index.vector(c)) for _, _, c in examples), reverse=True)[:7]
+    draw = random.Random(6)
+    known = [f"t{i}" for i in range(60)]
+    known = ["".join(chr(97 + int(d)) for d in w[1:]) + "x" for w in known]
+    texts = [" ".join(draw.choices(known, k=draw.randint(0, 12))) for _ in range(500)]
+    weights = np.array([draw.uniform(1, 5) for _ in known])
+    counts = np.array([[t.split().count(w) for w in known] for t in texts])
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weights
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    rows, terms = np.nonzero(counts)
+    index = ExampleIndex(known, weights, np.arange(500), np.arange(500) % 2, np.array([rows, terms, counts[rows, terms]]), block=8)
+    for i, text in enumerate(texts[:200]):
+        at, cosines = index.nearest(text + " unknown", 7)
+        every = sorted(vectors @ vectors[i], reverse=True)[:7]
         assert cosines.tolist() == pytest.approx([c for c in every if c > 0])
-        assert [dict(enumerate(index.labels))[i] for i in at] == [i % 2 for i in index.ids[at]]
+        assert (vectors @ vectors[i])[index.ids[at]].tolist() == pytest.approx(cosines.tolist())
+        assert (index.labels[at] == index.ids[at] % 2).all()
 
 
 def test_temperature_weights_meet_their_targets():
