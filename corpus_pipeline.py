@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import byte_bpe, exact_dedup, mixing, near_text, toxicity
-from cadenza.llm.keys import row_key
 from cadenza.llm.queries import RANKS
 from cadenza.llm.staging import read_input, staged
 
@@ -21,9 +20,7 @@ from cadenza.llm.staging import read_input, staged
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose chance of being toxic is below 0.7, learnt from all labels."""
     labels = read_input(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    toxic = toxicity.toxicity_scores(keyed, labels, "_key").where("score >= 0.7").select(F.col("id").alias("_key")).distinct()
-    return keyed.join(toxic, "_key", "left_anti").select(*docs.columns)
+    return toxicity.drop_toxic(docs, labels)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
