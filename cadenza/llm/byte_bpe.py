@@ -8,6 +8,7 @@ from functools import cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -20,7 +21,7 @@ _SPLIT = regex.compile(
 _WIDE_GAP = re.compile(r" \s")
 
 #: Words, prefixes and token pairs that a process remembers; each table starts anew beyond it.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class Vocabulary:
@@ -186,6 +187,13 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary.read(SparkFiles.get(name))
 
 
+@cache
+def _tokens(name: str) -> dict[int, bytes]:
+    """Tokens by rank, all that decoding needs."""
+    with open(SparkFiles.get(name), "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+
 def _shipped(spark: SparkSession, ranks_path: str) -> str:
     """Send the rank file, a few hundred kilobytes, to every executor; its name there."""
     spark.sparkContext.addFile(ranks_path)
@@ -202,7 +210,8 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encode = _vocabulary(name).encode
-        return pa.array([encode(t.as_py()) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
+        # Arrays hold an id in 4 bytes, lists in 8 and more.
+        return pa.array([np.array(encode(t.as_py()), np.int32) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
 
     # Spark would put a deterministic function once more inside each Python function that reads its result.
     return ids.asNondeterministic()(text)
@@ -214,7 +223,7 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        decode = _vocabulary(name).decode
-        return pa.array([decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.binary())
+        token = _tokens(name).__getitem__
+        return pa.array([b"".join(map(token, r.values.to_numpy().tolist())) if r.is_valid else None for r in rows], pa.binary())
 
     return data(ids)
