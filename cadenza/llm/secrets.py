@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int>"
+LEDGER_SPAN = "struct<rule:string,start:int,end:int>"
 
 
 @dataclass(frozen=True)
@@ -40,12 +41,12 @@ def _spans(text: Column, rule: Rule) -> Column:
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
         F.regexp_extract_all(text, pattern, F.lit(rule.value)).alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
+    none = F.array().cast(f"array<{LEDGER_SPAN}>")
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["hit"]), F.lit(0))
-        span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
+        span = F.struct(F.lit(rule.key).alias("rule"), start.alias("start"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(F.char_length(part["value"]) >= rule.least,
                                                 F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
 
@@ -55,9 +56,9 @@ def _spans(text: Column, rule: Rule) -> Column:
 
 def open_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger ``(blob, rules, spans)`` at ``path``, created empty where there is none."""
-    schema = f"blob string, rules array<string>, spans array<{SPAN}>"
+    schema = f"blob string, rules array<string>, spans array<{LEDGER_SPAN}>"
     empty = spark.range(0).select(F.lit("").alias("blob"), F.array(F.lit("")).alias("rules"),
-                                  F.array().cast(f"array<{SPAN}>").alias("spans"))
+                                  F.array().cast(f"array<{LEDGER_SPAN}>").alias("spans"))
     empty.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -75,7 +76,6 @@ def scan_versions(versions: DataFrame, ledger_path: str, path_cols: list[str], t
     A null text counts as empty. Repeated rows each get their findings. Other columns are not used.
     """
     spark = versions.sparkSession
-    order = {r.kind: i for i, r in enumerate(rules)}
     current = F.array(*[F.lit(r.key) for r in rules])
     content = F.coalesce(F.col(text_col), F.lit(""))
     carrier = F.xxhash64(*path_cols)
@@ -88,19 +88,19 @@ def scan_versions(versions: DataFrame, ledger_path: str, path_cols: list[str], t
             .where(F.size("missing") > 0))
     unseen = (versions.select(content.alias("content"), F.sha2(content, 256).alias("blob"), carrier.alias("carrier"))
               .join(todo, ["blob", "carrier"]))
-    scans = [F.when(F.array_contains("missing", r.key), _spans(F.col("content"), r)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    scans = [F.when(F.array_contains("missing", r.key), _spans(F.col("content"), r)).otherwise(F.array().cast(f"array<{LEDGER_SPAN}>"))
              for r in rules]
     (unseen.select("blob", F.col("missing").alias("rules"), F.concat(*scans).alias("spans"))
      .write.mode("append").parquet(ledger_path))
 
-    rank = F.create_map(*[x for kind, i in order.items() for x in (F.lit(kind), F.lit(i))])
+    # Findings of a rule's other versions stay in the ledger but are not reported.
+    rank, kinds = F.array_position(current, F.col("span.rule")), F.array(*[F.lit(r.kind) for r in rules])
     scanned = (
-        open_ledger(spark, ledger_path).where(F.arrays_overlap("rules", current)).where(F.size("spans") > 0)
-        .groupBy("blob").agg(F.flatten(F.collect_set("spans")).alias("spans"))
-        .select("blob", F.filter("spans", lambda s: F.array_contains(F.array(*map(F.lit, order)), s["kind"])).alias("spans"))
-        .select("blob", F.transform(F.array_sort(F.transform(
-            "spans", lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["kind"]))),
-            lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
+        open_ledger(spark, ledger_path).where(F.arrays_overlap("rules", current)).select("blob", F.explode("spans").alias("span"))
+        .where(F.array_contains(current, F.col("span.rule")))
+        .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct("span.start", rank.alias("rank"), "span.end"))).alias("found"))
+        .select("blob", F.transform("found", lambda s: F.struct(
+            F.element_at(kinds, s["rank"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
     )
     return (paths.drop("carrier").join(scanned, "blob", "left")
             .select(*path_cols, "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans")))

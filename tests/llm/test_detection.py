@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,18 @@ def test_address_parts_with_any_number_of_zeros():
     zeros = "0" * 5000
     assert find_personal_data(f"{zeros}1.2.3.4")[0] == ("ip", 0, 5007)
     assert [s for s in find_personal_data(f"1.{zeros}.3.{zeros}256") if s[0] == "ip"] == []
+
+
+def test_ledger_reports_only_the_current_version_of_a_rule(spark, tmp_path):
+    # Secrets made up for the test.
+    docs = spark.createDataFrame([(1, "token=abcd5678"), (2, "token=abcd567890 " + "0a" * 12)], "path long, text string")
+    ledger = str(tmp_path / "ledger")
+
+    def found(rules):
+        return {r.path: [tuple(s) for s in r.spans] for r in scan_versions(docs, ledger, ["path"], rules=rules).collect()}
+
+    every = {1: [("assign", 0, 14)], 2: [("assign", 0, 16), ("hex", 17, 41)]}
+    assert found(RULES) == every
+    stricter = (replace(RULES[0], least=10, version=2), *RULES[1:])
+    assert found(stricter) == {1: [], 2: every[2]}
+    assert found(RULES) == every
