@@ -28,7 +28,9 @@ class ProductCode:
 
     def caps(self, vectors: np.ndarray, slack: float) -> list[np.ndarray]:
         """For each unit vector, the directions whose inner product with it lies within ``slack`` of the
-        highest, decoded block by block without visiting all directions."""
+        highest, decoded block by block without visiting all directions. Inner products shrink with the
+        root of the vectors' length, and ``slack``, given for 64 components, with them."""
+        slack = slack / max(self.size / 64, 1) ** 0.5
         blocks = (vectors @ self.turn).reshape(len(vectors), self.parts, -1)
         scores = np.einsum("npd,pwd->npw", blocks, self.code)
         lost = scores.max(axis=2, keepdims=True) - scores
@@ -46,6 +48,8 @@ class ProductCode:
 
 def _units(column: pa.Array) -> np.ndarray:
     vectors = column.flatten().to_numpy().reshape(len(column), -1)
+    # Scaled by the largest component first, so that no square overflows or vanishes.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
