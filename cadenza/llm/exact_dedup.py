@@ -57,12 +57,18 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return found.select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
-def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns unchanged."""
-    stay = (exact_copies(docs, id_col, text_col).where("kept")
-            .select(F.col("id").alias("_stay_id"), F.col("digest").alias("_stay_digest")).distinct())
-    digest = _sha256(F.coalesce(F.col(text_col), F.lit("")))
-    marked = docs.withColumns({"_stay_digest": digest, "_stay_id": F.col(id_col)})
-    same = (F.col("d._stay_digest") == F.col("s._stay_digest")) & F.col("d._stay_id").eqNullSafe(F.col("s._stay_id"))
-    return (marked.alias("d").join(stay.alias("s"), same, "left_semi")
-            .dropDuplicates(["_stay_digest", "_stay_id"]).drop("_stay_digest", "_stay_id"))
+def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 32) -> DataFrame:
+    """``docs`` with one row for each distinct text, all columns unchanged.
+
+    The rows that ``exact_copies`` keeps, by the same three stages; here the other columns travel with
+    the text, so no join looks the rows up again.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    text, name = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
+    row = F.struct(text.isNull().alias("no_text"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
+    keyed = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.struct(name.isNotNull().alias("known"), name.alias("id")).alias("place"),
+                        row.alias("row"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt")).withColumn("digest", _sha256(F.col("text")))
+    last = [F.max_by("row", "place").alias("row"), F.max("place").alias("place")]
+    kept = keyed.groupBy("digest", "salt", "text").agg(*last).repartition("digest").groupBy("digest", "text").agg(*last)
+    return kept.select(*[F.when(~F.col("row.no_text"), F.col("text")).alias(c) if c == text_col else F.col("row.others").getField(c).alias(c)
+                         for c in docs.columns])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from cadenza.llm import components, near_text
 from cadenza.llm.components import connected_components
 from cadenza.llm.exact_dedup import drop_exact_copies, exact_copies
 from cadenza.llm.near_text import drop_near_copies, near_copies
-from cadenza.llm.near_vectors import near_vectors
+from cadenza.llm.near_vectors import ProductCode, _units, near_vectors
 
 
 def _groups(nodes, links) -> dict:
@@ -110,3 +111,28 @@ def test_near_vectors_equal_brute_force(spark):
     for block in (1000, 4):
         assert {tuple(r) for r in near_vectors(table, block=block).collect()} == want
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_copies_are_dropped_whatever_the_other_columns_are_called(spark):
+    rows = [(1, "a", 1, "x"), (2, "a", 2, "y"), (3, None, 3, None), (None, "", 4, "z"), (None, "b", 5, "q"), (2, "a", 2, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _stay_id long, `row.digest` string")
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(2, "a", 2, "y"), (3, None, 3, None), (None, "b", 5, "q")} and kept.count() == 3
+
+
+def test_vectors_of_extreme_size_and_any_length(spark):
+    draw = np.random.default_rng(9)
+    for size, scale in ((8, 1e200), (64, 1e-200), (384, 1.0), (768, 1.0)):
+        centres = draw.normal(size=(150, size))
+        # Pairs of cosines just above the limit.
+        noise = draw.normal(size=centres.shape)
+        noise -= (noise * centres).sum(axis=1, keepdims=True) / (centres ** 2).sum(axis=1, keepdims=True) * centres
+        noise *= np.linalg.norm(centres, axis=1, keepdims=True) / np.linalg.norm(noise, axis=1, keepdims=True)
+        near = 0.951 * centres + (1 - 0.951 ** 2) ** 0.5 * noise
+        code = ProductCode(size)
+        ours, theirs = (code.caps(_units(pa.array((v * scale).tolist())), 0.07) for v in (centres, near))
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(ours, theirs)]) >= 0.98
+        assert np.mean([len(a) for a in ours]) < 150
+    large = spark.createDataFrame([(1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (3, [1.0, -1.0])], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in near_vectors(large).collect()} == {(1, 1, 1), (2, 1, 1), (3, 0, 3)}
