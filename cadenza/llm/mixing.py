@@ -83,7 +83,8 @@ def mixed_sources(docs: DataFrame, source_col: str = "source", text_col: str = "
     it and its blocks permuted anew in each pass.
 
     Null and empty sources count as one. A row without tokens goes with its block. Repeated rows are
-    rows of their own. An empty table gives an empty result.
+    rows of their own. An empty table gives an empty result. Columns of ``docs`` named ``_pass`` or
+    ``_place`` are replaced.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)) if tokens is None else tokens
@@ -102,5 +103,7 @@ def mixed_sources(docs: DataFrame, source_col: str = "source", text_col: str = "
               .where((last >= 1) | (F.col("_before") <= last * F.col("_whole")))
               .select("_source", "_block", "_pass", "_passes", (F.col("_before") / F.greatest("_whole", F.lit(1))).alias("_within")))
     place = ((F.col("_pass") - 1 + F.col("_within")) / F.greatest("_passes", F.lit(1.0))).alias("_place")
-    return (docs.withColumns({"_source": source, "_block": block}).join(chosen, ["_source", "_block"])
-            .select(*[F.col(f"`{c}`") for c in docs.columns], "_pass", place))
+    # Written first: Spark then knows the size of the block list and moves no documents to meet a small one.
+    plan = staged(chosen.select("_source", "_block", "_pass", place), "chosen-blocks")
+    return (docs.select(F.struct("*").alias("_row"), source.alias("_source"), block.alias("_block")).join(plan, ["_source", "_block"])
+            .select(*[F.col("_row").getField(c).alias(c) for c in docs.columns if c not in ("_pass", "_place")], "_pass", "_place"))

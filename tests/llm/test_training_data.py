@@ -108,6 +108,15 @@ def test_mixture_of_very_many_sources(spark):
     assert len(counts) == 100_000 and counts.pop("100") == 101 and set(counts.values()) == {2}
 
 
+def test_mixture_of_columns_with_clashing_names(spark):
+    names = ["_pass", "_passes", "_within", "_source", "_block", "_place", "_row", "a.b"]
+    docs = spark.createDataFrame([(i, "s", "one two", *[i] * len(names)) for i in range(20)],
+                                 "doc_id long, source string, text string, " + ", ".join(f"`{n}` long" for n in names))
+    mixed = mixed_sources(docs)
+    assert mixed.columns == ["doc_id", "source", "text", "_passes", "_within", "_source", "_block", "_row", "a.b", "_pass", "_place"]
+    assert all(set(r[3:9]) == {r.doc_id} and r._pass == 1 for r in mixed.collect()) and mixed.count() == 20
+
+
 @pytest.mark.parametrize("options", [{"repeats": 1.5}, {"entropy": 0.9}, {"entropy": 1.0, "repeats": 1.2}, {"entropy": 0.2}])
 def test_passes_follow_the_weights(spark, options):
     tokens = {"large": 900, "small": 90, "tiny": 10, "none": 0}
