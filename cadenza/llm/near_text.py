@@ -62,8 +62,9 @@ def _orders(n: int) -> list[np.ndarray]:
 
 
 def _candidates(sets: DataFrame, orders: int, reach: int, least: float) -> DataFrame:
-    """``(a, b, alike)``: pairs with at least ``least`` of their signature in common, found among the
-    ``reach`` rows that precede each row in every sorted order.
+    """``(a, b, alike)``: pairs of rows of different components with at least ``least`` of their signature
+    in common, found among the ``reach`` rows that precede each row in every sorted order. One byte of
+    each min-hash is enough here.
 
     In a sorted order the rows nearest to a row are those with the longest common prefix. Where more
     than ``reach`` others share a prefix that allows a link, ``_crowds`` has the rest.
@@ -72,58 +73,60 @@ def _candidates(sets: DataFrame, orders: int, reach: int, least: float) -> DataF
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, VALUES)
+            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, VALUES).astype(np.uint8)
             for i, order in enumerate(shuffled):
                 data = np.ascontiguousarray(rows[:, order]).tobytes()
-                keys = [data[k:k + 2 * VALUES] for k in range(0, len(data), 2 * VALUES)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i] * len(keys), pa.int32()), pa.array(keys, pa.binary()), batch.column(0)], ["tree", "prefix", "id"])
+                keys = [data[k:k + VALUES] for k in range(0, len(data), VALUES)]
+                yield pa.RecordBatch.from_arrays([pa.array([i] * len(keys), pa.int32()), pa.array(keys, pa.binary()), batch.column(0), batch.column(2)],
+                                                 ["tree", "prefix", "id", "component"])
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, keys, ids = np.zeros(0, np.int32), np.zeros((0, VALUES), ">u2"), np.zeros(0, np.int64)
+        trees, keys, ids, groups = np.zeros(0, np.int32), np.zeros((0, VALUES), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
         first = 0
         for batch in batches:
             old = len(ids)
             trees = np.concatenate([trees, batch.column(0).to_numpy()])
-            keys = np.concatenate([keys, np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, VALUES)])
+            keys = np.concatenate([keys, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, VALUES)])
             ids = np.concatenate([ids, batch.column(2).to_numpy()])
+            groups = np.concatenate([groups, batch.column(3).to_numpy()])
             for step in range(1, reach + 1):
                 later = np.arange(max(old, step), len(ids))
+                later = later[(trees[later] == trees[later - step]) & (groups[later] != groups[later - step])]
                 alike = (keys[later] == keys[later - step]).mean(axis=1)
-                good = (alike >= least) & (trees[later] == trees[later - step])
+                good = alike >= least
                 a, b = ids[later[good]], ids[later[good] - step]
                 yield _rows(np.minimum(a, b), np.maximum(a, b), alike[good])
             if first < reach:
-                yield _border(trees[old:], keys[old:], ids[old:], slice(0, reach - first))
+                yield _border(trees[old:], keys[old:], ids[old:], groups[old:], slice(0, reach - first))
                 first += len(ids) - old
-            trees, keys, ids = trees[-reach:], keys[-reach:], ids[-reach:]
-        yield _border(trees, keys, ids, slice(None))
+            trees, keys, ids, groups = trees[-reach:], keys[-reach:], ids[-reach:], groups[-reach:]
+        yield _border(trees, keys, ids, groups, slice(None))
 
     # Neighbours may lie in different partitions: each also reports its first and last rows, and one
     # more pass over those, a fixed number for each partition, pairs them across the borders.
-    found = staged(sets.select("id", "signature").mapInArrow(ordered, "tree int, prefix binary, id long")
+    found = staged(sets.select("id", "signature", "component").mapInArrow(ordered, "tree int, prefix binary, id long, component long")
                    .repartitionByRange("tree", "prefix", "id").sortWithinPartitions("tree", "prefix", "id")
                    .mapInArrow(paired, _PAIRS), "forest-pairs")
-    borders = (found.where("b is null").select("tree", "prefix", F.col("a").alias("id")).coalesce(1)
+    borders = (found.where("b is null").select("tree", "prefix", F.col("a").alias("id"), "component").coalesce(1)
                .sortWithinPartitions("tree", "prefix", "id").mapInArrow(paired, _PAIRS))
     return found.unionByName(borders).where("b is not null and a != b").groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
-_PAIRS = "a long, b long, alike double, tree int, prefix binary"
+_PAIRS = "a long, b long, alike double, tree int, prefix binary, component long"
 
 
 def _rows(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> pa.RecordBatch:
     n = len(a)
     return pa.RecordBatch.from_arrays(
-        [pa.array(a), pa.array(b), pa.array(alike), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-        ["a", "b", "alike", "tree", "prefix"])
+        [pa.array(a), pa.array(b), pa.array(alike), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64())],
+        ["a", "b", "alike", "tree", "prefix", "component"])
 
 
-def _border(trees: np.ndarray, keys: np.ndarray, ids: np.ndarray, part: slice) -> pa.RecordBatch:
+def _border(trees: np.ndarray, keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, part: slice) -> pa.RecordBatch:
     n = len(ids[part])
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[part]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()), pa.array(trees[part]),
-         pa.array([k.tobytes() for k in keys[part]], pa.binary())], ["a", "b", "alike", "tree", "prefix"])
+         pa.array([k.tobytes() for k in keys[part]], pa.binary()), pa.array(groups[part])], ["a", "b", "alike", "tree", "prefix", "component"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,9 +194,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Two texts are linked when they share at least ``percent`` of the union of their shingles.
     Texts with equal sets count once. Of the others, a forest of ``orders`` sorted signatures
-    proposes pairs. Round by round the likeliest pairs of each group found so far are checked on full
-    sets, until every proposed pair is checked or already connected; a large group of near copies
-    thus costs about one check for each member and not one for each pair. Where more than ``reach``
+    proposes pairs: first each row's nearest neighbours, then up to ``reach`` of them, but only rows
+    that are not connected by then. Round by round the likeliest pairs of each group found so far are
+    checked on full sets, until every proposed pair is checked or already connected; a large group of
+    near copies thus costs a few checks for each member and not one for each pair. Where more than ``reach``
     others are alike enough to link with a text and not all are connected by then, all are compared.
 
     Texts without words link with nothing, and their component is their own id. Rows with a null id
@@ -205,7 +209,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   .agg(F.min("id").alias("id"), F.max("size").alias("size")), "distinct-sets")
     share = percent / 100
     least = share - 4.5 * (share * (1 - share) / VALUES) ** 0.5
-    open_pairs = staged(_candidates(sets, orders, reach, least), "candidates")
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def hashed(rows: pa.Array) -> pa.Array:
@@ -219,24 +222,30 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         merged = connected_components(links).toDF("component", "root")
         return staged(labels.join(merged, "component", "left").select("node", F.coalesce("root", "component").alias("component")), "groups")
 
-    full = full_sets(open_pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    def settled(labels: DataFrame, open_pairs: DataFrame) -> DataFrame:
+        """``labels`` once every one of ``open_pairs`` is checked or connected."""
+        full = full_sets(open_pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        turn = 0
+        while not open_pairs.isEmpty():
+            grouped = (open_pairs.join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b").where("ca != cb"))
+            grouped = staged(grouped, "open-pairs")
+            picked = grouped.select("a", "b")
+            if turn < 4:
+                ends = grouped.select(F.explode(F.array("ca", "cb")).alias("group"), F.struct("alike", "a", "b").alias("pair"))
+                picked = ends.groupBy("group").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+            # Written first: its size is then known, and a small round moves only the sets it needs.
+            checked = staged(_confirmed(staged(picked, "picked-pairs"), full, percent), "checked-pairs")
+            links = (checked.where("linked").join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b")
+                     .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+            labels = joined(labels, links)
+            open_pairs = staged(grouped.select("a", "b", "alike").join(checked.select("a", "b"), ["a", "b"], "left_anti"), "open-pairs")
+            turn += 1
+        return labels
 
     labels = sets.select(F.col("id").alias("node"), F.col("id").alias("component"))
-    turn = 0
-    while not open_pairs.isEmpty():
-        grouped = (open_pairs.join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b").where("ca != cb"))
-        grouped = staged(grouped, "open-pairs")
-        picked = grouped.select("a", "b")
-        if turn < 4:
-            ends = grouped.select(F.explode(F.array("ca", "cb")).alias("group"), F.struct("alike", "a", "b").alias("pair"))
-            picked = ends.groupBy("group").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-        # Written first: its size is then known, and a small round moves only the sets it needs.
-        checked = staged(_confirmed(staged(picked, "picked-pairs"), full, percent), "checked-pairs")
-        links = (checked.where("linked").join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b")
-                 .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
-        labels = joined(labels, links)
-        open_pairs = staged(grouped.select("a", "b", "alike").join(checked.select("a", "b"), ["a", "b"], "left_anti"), "open-pairs")
-        turn += 1
+    for near in (1, reach):
+        placed = sets.join(labels, F.col("id") == F.col("node"))
+        labels = settled(labels, staged(_candidates(placed, orders, near, least), "candidates"))
     crowds = staged(_crowds(sets, labels, orders, reach, share), "crowds")
     if not crowds.isEmpty():
         units = crowds.join(full_sets(crowds.select("id")), "id").groupBy("tree", "prefix", "one", "two")
@@ -250,6 +259,6 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     A row with a null id is compared like any other and stays if no row with an id is a copy of it.
     """
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
-    stay = near_copies(keyed, "_key", text_col, **options).where("id = component").select(F.col("id").alias("_key")).distinct()
-    return keyed.join(stay, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    stay = near_copies(keyed, "key", "text", **options).where("id = component").select(F.col("id").alias("key")).distinct()
+    return keyed.select("row", "key").join(stay, "key", "left_semi").select("row.*")
