@@ -115,3 +115,10 @@ def test_fold_sets_are_counted(spark, small_dir):
     assert counts and all(n <= folds[fold] for (fold, split), n in counts.items() if split == "test")
     tested = sum(n for (_, split), n in counts.items() if split == "test")
     assert all(counts[fold, "train"] == 4 * (tested - counts.get((fold, "test"), 0)) for fold, split in counts if split == "train")
+
+
+def test_each_token_hashes_its_draw_once(spark):
+    seqs = spark.createDataFrame([(1, 0, list(range(32)))], "piece_id long, window int, ids array<int>")
+    plan = D.mask_tokens(seqs, strategies=("element", "bar"))._jdf.queryExecution().optimizedPlan().toString()
+    # The strategy, the draw and the random id.
+    assert plan.count("md5(") == 3
