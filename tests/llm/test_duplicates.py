@@ -95,6 +95,16 @@ def test_near_copies_of_one_template_that_are_no_copies_of_each_other(spark, mon
     assert {r.component for r in near_copies(docs, width=3, percent=85).collect()} == {0}
 
 
+def test_texts_are_looked_up_without_moving_the_others(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(5000)] + [(7, "again"), (None, "no id"), (-3, "below")], "id long, text string")
+    ids = spark.createDataFrame([(7,), (-3,), (4999,), (9999,)], "id long")
+    found = near_text._named(texts, ids)
+    assert sorted(map(tuple, found.collect())) == [(-3, "below"), (7, "again"), (7, "text 7"), (4999, "text 4999")]
+    # The filter stands below the join by id, so it comes before any shuffle of texts.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("getbit") > plan.index("Join Inner, (id")
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = []
