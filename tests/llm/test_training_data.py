@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cadenza.llm import queries
+from cadenza.llm import queries, toxicity
 from cadenza.llm.byte_bpe import PrefixTable, Vocabulary, decode, encode
 from cadenza.llm.mixing import _passes, mixed_sources, temperature_weights
 from cadenza.llm.quality import quality_scores
@@ -82,6 +82,24 @@ def test_nearest_examples_equal_all_cosines():
         assert (index.labels[at] == index.ids[at] % 2).all()
 
 
+def test_nearest_examples_read_only_blocks_that_can_hold_one(monkeypatch):
+    # 40 blocks share the word "low" with the text, but only the first nine also share "high".
+    rows = np.repeat(np.arange(320), 2)
+    terms = np.where(np.arange(640) % 2 == 0, 0, np.where(rows < 72, 1, 2))
+    index = ExampleIndex(["low", "high", "other"], np.array([1.0, 5.0, 5.0]), np.arange(320), np.arange(320) % 2, np.array([rows, terms, np.ones(640, int)]), block=8)
+    read, ranges = [], toxicity._ranges
+
+    def counted(starts, stops):
+        read.append(int((stops - starts).sum()))
+        return ranges(starts, stops)
+
+    monkeypatch.setattr(toxicity, "_ranges", counted)
+    at, cosines = index.nearest("low high", 10)
+    assert max(index.ids[at]) < 72 and cosines.tolist() == pytest.approx([1.0] * 10)
+    # The first call lists blocks, all others read examples: those of nine blocks, for two words.
+    assert sum(read[1:]) <= 9 * 8 * 2
+
+
 def test_temperature_weights_meet_their_targets():
     tokens = {"large": 900, "small": 90, "tiny": 10, "none": 0}
     weights = temperature_weights(tokens, repeats=2.0)
